@@ -1,0 +1,21 @@
+"""Plain SQL statements of what some jobs return, kept beside the operators.
+
+Each ``<job>.sql`` file in this folder states a job's result in the simple
+join-then-group form over the stored tables (DuckDB dialect), so the tests
+can check the operators' pre-aggregated plans against an independent
+formulation.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def sql_for(name: str) -> str:
+    return (HERE / f"{name}.sql").read_text()
+
+
+def all_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
