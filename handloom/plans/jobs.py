@@ -24,6 +24,8 @@ from ..sources import commands as cmdlog
 from ..sources.snapshots import persist_table, publish_snapshot
 from ..sources.tables import Tables, load_tables
 from ..sources.validate import validate_tables
+from ..streaming.carts import run_live_cart_counts
+from ..streaming.snapshots import run_command_stream, stream_summary
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
@@ -489,3 +491,24 @@ def checkout_orders(spark, path):
     checkout.consumed_claims(t).write.parquet(f"{out}/consumed_claims")
     return _apply(change, ["shop_orders", "order_items", "custom_requests", "cart"],
                   "checkout_orders")
+
+
+# --- streams ---------------------------------------------------------------
+
+def live_cart_counts(spark, path):
+    """Stream the cart commands over the saved carts; return each buyer's final units."""
+    _, counts = run_live_cart_counts(spark, path)
+    return counts
+
+
+def apply_command_stream(spark, path):
+    """Stream the whole log into snapshot versions; return the newest version's row counts."""
+    return stream_summary(spark, run_command_stream(spark, path))
+
+
+def merge_guest_carts(spark, path, guest):
+    """Merge the given signed-out carts into the saved carts and publish the next cart table."""
+    return _apply(changes.merge_guest_carts(_t(spark, path), guest), ["cart"],
+                  "merge_guest_carts").groupBy("u_id", "p_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("quantity").cast("long").alias("quantity"),
+        F.min_by("custom_note", "cart_id").alias("custom_note"))

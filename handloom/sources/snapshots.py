@@ -40,7 +40,7 @@ def _new_version_id() -> str:
 
 
 def publish_snapshot(t: Tables, store: str | None = None, tables: list[str] | None = None,
-                     version: str | None = None) -> DataFrame:
+                     version: str | None = None, meta: dict | None = None) -> DataFrame:
     """Write every table of the bundle as a new version and publish it with a marker.
 
     Returns one row per table written with its row count, counted from the
@@ -60,7 +60,8 @@ def publish_snapshot(t: Tables, store: str | None = None, tables: list[str] | No
         t[name].write.mode("errorifexists").parquet(target)
         written = spark.read.schema(ALL_TABLES[name]).parquet(target)
         counts.append((name, written.count()))
-    write_text(spark, f"{base}/{MARKER}", json.dumps({"version": version, "tables": names}))
+    marker = {"version": version, "tables": names, **(meta or {})}
+    write_text(spark, f"{base}/{MARKER}", json.dumps(marker))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -68,6 +69,10 @@ def published_versions(spark: SparkSession, store: str) -> list[str]:
     return [v for v in list_dir(spark, store) if path_exists(spark, f"{store}/{v}/{MARKER}")]
 
 
+def snapshot_meta(spark: SparkSession, store: str, version: str) -> dict:
+    return json.loads(read_text(spark, f"{store}/{version}/{MARKER}"))
+
+
 def read_snapshot(spark: SparkSession, store: str, version: str | None = None) -> Tables:
     """The bundle of a published version (the newest when none is named)."""
     versions = published_versions(spark, store)

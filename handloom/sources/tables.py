@@ -7,6 +7,7 @@ so Parquet column pruning and filter pushdown reach the files.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,20 @@ def table_path(source: str, name: str, fmt: str = "parquet") -> str:
     return f"{source.rstrip('/')}/{name}.{fmt}"
 
 
+def stream_path(source: str, name: str, fmt: str = "parquet") -> str:
+    """Path a file stream source can watch for a table.
+
+    A table stored as a folder (a growing log) is watched as that folder; a
+    single file is matched through a one-file glob, as a stream source
+    needs a folder or a pattern.
+    """
+    path = table_path(source, name, fmt)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return path[:-1] + f"[{path[-1]}]"
+    return path
+
+
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One stored table with its declared schema (Parquet, CSV with header, or JSON lines)."""
     schema = ALL_TABLES[name]
