@@ -1,0 +1,26 @@
+"""Each job with a plain-SQL statement of its result must agree with it.
+
+The SQL is written join-then-group, the way the result is defined, while
+the jobs pre-aggregate and rank in skew-safe ways; agreement on the normal
+and on the odd tables (nulls, repeated rows and keys) checks the plans.
+"""
+
+import pytest
+
+from handloom.operators.reference_queries import all_sql
+from handloom.plans import jobs
+
+from .helpers import duckdb_result, rows_of, spark_rows
+
+SQL = all_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_job_matches_reference_sql(spark, request, name, folder):
+    path = request.getfixturevalue(folder)
+    job = getattr(jobs, name)
+    cols, got = spark_rows(job(spark, path))
+    want = rows_of(duckdb_result(path, SQL[name]), cols)
+    assert len(got) == len(want)
+    assert got == want
