@@ -17,5 +17,15 @@ def sql_for(name: str) -> str:
     return (HERE / f"{name}.sql").read_text()
 
 
+def is_partial(sql: str) -> bool:
+    """A statement marked ``-- partial:`` leaves out columns whose values are not fixed."""
+    return sql.lstrip().startswith("-- partial:")
+
+
 def all_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+
+
+def complete_sql() -> dict[str, str]:
+    """Statements that give every column of their job's result."""
+    return {k: v for k, v in all_sql().items() if not is_partial(v)}

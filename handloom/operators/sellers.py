@@ -66,7 +66,8 @@ def payout_summary(t: Tables, monthly: DataFrame | None = None) -> DataFrame:
     gross = F.coalesce(F.col("lifetime_gross"), F.lit(0)).cast("decimal(38,2)")
     return joined.select(
         "seller_id", "last_sales_month",
-        F.coalesce("payout", F.lit(0)).cast("decimal(38,4)").alias("payout"),
+        F.when(F.col("last_sales_month").isNull(), F.lit(0)).otherwise(F.col("payout"))
+        .cast("decimal(38,4)").alias("payout"),
         gross.alias("lifetime_gross"),
         (gross * F.lit(NET_SHARE).cast("decimal(2,2)")).cast("decimal(38,4)")
         .alias("lifetime_net"))

@@ -22,6 +22,8 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:

@@ -7,7 +7,7 @@ and on the odd tables (nulls, repeated rows and keys) checks the plans.
 
 import pytest
 
-from handloom.operators.reference_queries import all_sql
+from handloom.operators.reference_queries import all_sql, is_partial
 from handloom.plans import jobs
 
 from .helpers import duckdb_result, rows_of, spark_rows
@@ -20,7 +20,11 @@ SQL = all_sql()
 def test_job_matches_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     job = getattr(jobs, name)
-    cols, got = spark_rows(job(spark, path))
-    want = rows_of(duckdb_result(path, SQL[name]), cols)
+    expected = duckdb_result(path, SQL[name])
+    result = job(spark, path)
+    if is_partial(SQL[name]):
+        result = result.select(*expected.columns)
+    cols, got = spark_rows(result)
+    want = rows_of(expected, cols)
     assert len(got) == len(want)
     assert got == want
