@@ -11,6 +11,7 @@ earnings) write it too.  Parameters have the defaults the shop's pages use.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,9 @@ def parse_commands(spark: SparkSession, path: str) -> DataFrame:
     out = new_run_dir(spark, "parsed_commands")
     parsed = persist_table(cmdlog.parse_commands(t), "parsed", f"{out}/parsed")
     cmdlog.quarantined_commands(parsed).write.parquet(f"{out}/quarantine")
-    for kind, table in cmdlog.typed_command_tables(Tables(spark, {"commands": t.commands})).items():
-        table.write.parquet(f"{out}/kinds/{kind}")
+    kinds = cmdlog.typed_command_tables(Tables(spark, {"commands": t.commands}), parsed)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda kv: kv[1].write.parquet(f"{out}/kinds/{kv[0]}"), kinds.items()))
     return parsed.drop("payload")
 
 

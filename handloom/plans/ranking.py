@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def _as_cols(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -70,3 +72,14 @@ def first_k(df: DataFrame, order: Sequence, k: int, name: str = "rank") -> DataF
     limited = df.orderBy(*cols).limit(k)
     w = Window.orderBy(*cols)
     return limited.withColumn(name, F.row_number().over(w))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the files.
+
+    Used where a small intermediate feeds several plans (ranking samples,
+    several output tables): it is computed once, and a lost executor costs a
+    re-read rather than a recomputation of the whole chain.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -54,9 +54,9 @@ def commands_of(t: Tables, kind: str) -> DataFrame:
     return command_table(parse_commands(t), kind)
 
 
-def typed_command_tables(t: Tables) -> dict[str, DataFrame]:
+def typed_command_tables(t: Tables, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every kind's typed table, from one parse of the log."""
-    parsed = parse_commands(t)
+    parsed = parsed if parsed is not None else parse_commands(t)
     return {kind: command_table(parsed, kind) for kind in COMMAND_FIELDS}
 
 

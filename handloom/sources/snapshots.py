@@ -10,6 +10,7 @@ Existing versions are never overwritten or read and written in place.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 
@@ -53,13 +54,16 @@ def publish_snapshot(t: Tables, store: str | None = None, tables: list[str] | No
     if path_exists(spark, base):
         raise FileExistsError(f"snapshot version {version} already exists")
     names = tables or list(ALL_TABLES)
-    counts = []
-    for name in names:
+
+    def write_one(name: str):
         target = f"{base}/{name}"
         # An empty table still gets its folder and schema written.
         t[name].write.mode("errorifexists").parquet(target)
-        written = spark.read.schema(ALL_TABLES[name]).parquet(target)
-        counts.append((name, written.count()))
+        return name, spark.read.schema(ALL_TABLES[name]).parquet(target).count()
+
+    # The tables are independent: their write jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(write_one, names))
     marker = {"version": version, "tables": names, **(meta or {})}
     write_text(spark, f"{base}/{MARKER}", json.dumps(marker))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -8,6 +8,8 @@ validation error: orphan references, odd case, blanks and bad JSON are kept.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +56,10 @@ def validate_tables(spark: SparkSession, source: str, fmt: str = "parquet",
     written snapshot) and the output folder.
     """
     out = out or new_run_dir(spark, "validated")
-    stats = []
-    frames = {}
     for name in STORED:
         check_schema(spark, source, name, fmt)
-    for name in STORED:
+
+    def one_table(name: str):
         df = read_table(spark, source, name, fmt)
         key = key_of(name)
         staged_path = f"{out}/_staging/{name}"
@@ -71,15 +72,21 @@ def validate_tables(spark: SparkSession, source: str, fmt: str = "parquet",
                          F.to_json(F.struct(*df.columns)).alias("row"),
                          F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
                          .alias("_copy")).drop("_copy")
-        bad.write.mode("append").parquet(f"{out}/quarantine")
-        stats.append(staged.agg(
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/table={name}")
+        stat = staged.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
             F.coalesce(F.sum(F.when(F.col("_reason").isNull(), F.col("_copies") - 1)), F.lit(0))
             .cast("long").alias("rows_dropped"),
             F.coalesce(F.sum(F.when(F.col("_reason").isNotNull(), F.col("_copies"))), F.lit(0))
-            .cast("long").alias("rows_quarantined")))
-        frames[name] = spark.read.schema(STORED[name]).parquet(f"{out}/snapshot/{name}")
+            .cast("long").alias("rows_quarantined"))
+        return name, stat, spark.read.schema(STORED[name]).parquet(f"{out}/snapshot/{name}")
+
+    # The tables are independent: their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = list(pool.map(one_table, list(STORED)))
+    stats = [stat for _, stat, _ in done]
+    frames = {name: frame for name, _, frame in done}
     report = stats[0]
     for s in stats[1:]:
         report = report.unionByName(s)
