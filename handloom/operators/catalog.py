@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import image_url, mean_rating, stars, strip_py, text_match
-from ..plans.ranking import first_k, rank_within, top_k
+from ..plans.ranking import bounded_broadcast, first_k, rank_within, top_k
 from ..sources.tables import Tables
 from .common import primary_images, review_totals, shop_of_user
 
 
 def categories_small(t: Tables) -> DataFrame:
-    """The category table, broadcast: it is a fixed list of a dozen rows."""
-    return F.broadcast(t.categories)
+    """The category table, broadcast once a count shows it is the short list it should be."""
+    return bounded_broadcast(t.categories)
 
 
 def product_cards(t: Tables) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import clean_text, preview
+from ..plans.ranking import bounded_broadcast
 from ..sources.tables import Tables
 
 # Rate card of the custom-order form, in rupees.
@@ -45,7 +46,7 @@ def base_rates(t: Tables) -> DataFrame:
 
 def quote_requests(t: Tables) -> DataFrame:
     """unit_price, estimate = unit_price x quantity (NULL as 1) and whether the type is priced."""
-    rates = F.broadcast(base_rates(t))
+    rates = bounded_broadcast(base_rates(t))
     reqs = t.custom_requests.withColumn("type_name", clean_text("product_type"))
     reqs = reqs.join(rates, "type_name", "left")
     addons = F.array_distinct(F.transform(

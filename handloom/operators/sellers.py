@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import (
     is_paid, line_amount, mean_rating, money_text, month_of, status_text,
 )
-from ..plans.ranking import first_k, rank_within, top_k
+from ..plans.ranking import bounded_broadcast, first_k, rank_within, top_k
 from ..sources.tables import Tables
 from .common import (
     attributed_lines, counted_status, primary_images, review_totals, shop_of_user,
@@ -73,26 +73,26 @@ def payout_summary(t: Tables, monthly: DataFrame | None = None) -> DataFrame:
         .alias("lifetime_net"))
 
 
-def _owner_rows(t: Tables) -> DataFrame:
-    """Each line once per distinct owner: its product's seller and its request's seller."""
-    lines = attributed_lines(t)
-    owners = F.array_distinct(F.filter(
-        F.array(F.when(F.col("product_exists"), F.col("product_seller")),
-                F.when(F.col("request_exists"), F.col("request_seller"))),
-        lambda x: x.isNotNull()))
-    return lines.withColumn("owner", F.explode(owners))
-
-
 def _revenue_parts(t: Tables, fold_case: bool) -> DataFrame:
-    """Catalog and custom revenue per seller over counted orders."""
+    """Catalog and custom revenue per seller over counted orders.
+
+    Lines are summed per product and per request first (a best seller's
+    lines collapse in the map-side partial aggregate), then joined to their
+    owner and summed per seller.
+    """
     orders = t.shop_orders.filter(counted_status(fold_case=fold_case)).select("order_id")
-    lines = attributed_lines(t).join(orders, "order_id", "left_semi")
-    catalog = (lines.filter(F.col("product_exists"))
-               .select(F.col("product_seller").alias("seller_id"),
-                       F.col("amount").alias("catalog"), F.lit(None).alias("custom")))
-    custom = (lines.filter(F.col("request_exists") & (F.col("is_custom") == 1))
-              .select(F.col("request_seller").alias("seller_id"),
-                      F.lit(None).alias("catalog"), F.col("amount").alias("custom")))
+    lines = t.order_items.join(orders, "order_id", "left_semi")
+    amount = line_amount("price", "quantity")
+    per_product = (lines.filter(F.col("p_id").isNotNull()).groupBy("p_id")
+                   .agg(F.sum(amount).alias("amt")))
+    per_request = (lines.filter((F.col("is_custom") == 1) & F.col("custom_request_id").isNotNull())
+                   .groupBy("custom_request_id").agg(F.sum(amount).alias("amt")))
+    catalog = per_product.join(t.products.select("p_id", "seller_id"), "p_id").select(
+        "seller_id", F.col("amt").alias("catalog"), F.lit(None).alias("custom"))
+    custom = per_request.join(
+        t.custom_requests.select(F.col("cr_id").alias("custom_request_id"), "seller_id"),
+        "custom_request_id").select("seller_id", F.lit(None).alias("catalog"),
+                                    F.col("amt").alias("custom"))
     return (catalog.unionByName(custom).groupBy("seller_id")
             .agg(F.sum("catalog").alias("catalog"), F.sum("custom").alias("custom")))
 
@@ -113,10 +113,23 @@ def seller_revenue(t: Tables, fold_case: bool = False) -> DataFrame:
 
 
 def seller_order_counts(t: Tables) -> DataFrame:
-    """Distinct existing orders, any status, holding a line the seller owns."""
-    orders = t.shop_orders.select("order_id")
-    owned = (_owner_rows(t).join(orders, "order_id", "left_semi")
-             .groupBy("owner").agg(F.count_distinct("order_id").alias("order_count")))
+    """Distinct existing orders, any status, holding a line the seller owns.
+
+    Distinct (product, order) and (request, order) pairs are taken first, so
+    a best seller's many lines per order shrink before the owner joins.
+    """
+    items = t.order_items.join(t.shop_orders.select("order_id"), "order_id", "left_semi")
+    by_product = (items.select("p_id", "order_id").filter(F.col("p_id").isNotNull()).distinct()
+                  .join(t.products.select("p_id", F.col("seller_id").alias("owner")), "p_id")
+                  .select("owner", "order_id"))
+    by_request = (items.select("custom_request_id", "order_id")
+                  .filter(F.col("custom_request_id").isNotNull()).distinct()
+                  .join(t.custom_requests.select(F.col("cr_id").alias("custom_request_id"),
+                                                 F.col("seller_id").alias("owner")),
+                        "custom_request_id")
+                  .select("owner", "order_id"))
+    owned = (by_product.unionByName(by_request).groupBy("owner")
+             .agg(F.count_distinct("order_id").alias("order_count")))
     sellers = users_with_role(t, "seller").select(F.col("u_id").alias("seller_id"))
     return (sellers.join(owned, sellers.seller_id == owned.owner, "left")
             .select("seller_id", F.coalesce("order_count", F.lit(0)).alias("order_count")))
@@ -167,7 +180,7 @@ def low_stock(t: Tables, threshold: int = 5) -> DataFrame:
 
 def seller_inventory(t: Tables) -> DataFrame:
     """Each seller's products with category, main image and low-stock flag, newest first."""
-    cats = F.broadcast(t.categories.select("c_id", "c_name"))
+    cats = bounded_broadcast(t.categories.select("c_id", "c_name"))
     imgs = primary_images(t).select("p_id", F.col("image_url").alias("main_image"))
     inv = (t.products.select("seller_id", "p_id", "p_name", "p_price", "p_stock", "p_status",
                              "c_id", "created_at")
