@@ -72,3 +72,12 @@ def test_publish_and_read_back(spark, small):
         publish_snapshot(t, store=store, version=sorted(
             v for v in __import__("os").listdir(store))[0])
     assert F is not None
+
+
+def test_json_exports_read_with_declared_schema(spark, small):
+    folder = tempfile.mkdtemp(prefix="json-export-")
+    t = load_tables(spark, small)
+    t.categories.write.json(f"{folder}/categories.json")
+    back = load_tables(spark, folder, fmt="json").categories
+    assert back.schema == t.categories.schema
+    assert back.exceptAll(t.categories).count() == 0
