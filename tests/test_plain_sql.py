@@ -7,7 +7,7 @@ and on the odd tables (nulls, repeated rows and keys) checks the plans.
 
 import pytest
 
-from handloom.operators.reference_queries import all_sql, is_partial
+from handloom.operators.sql_statements import all_sql, is_partial
 from handloom.plans import jobs
 
 from .helpers import duckdb_result, rows_of, spark_rows
@@ -17,7 +17,7 @@ SQL = all_sql()
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_job_matches_reference_sql(spark, request, name, folder):
+def test_job_matches_plain_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     job = getattr(jobs, name)
     expected = duckdb_result(path, SQL[name])
