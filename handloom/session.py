@@ -9,7 +9,6 @@ fresh folder of its own (the tests and small local runs).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -138,5 +137,5 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = [
     "RECOMMENDED_CONF", "STORE_CONF", "build_session", "ensure_checkpoint_dir", "list_dir",
-    "new_run_dir", "path_exists", "read_text", "store_root", "write_text", "os",
+    "new_run_dir", "path_exists", "read_text", "store_root", "write_text",
 ]

@@ -6,7 +6,6 @@ UTC wall-clock values without a zone (``timestamp_ntz``).
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -143,6 +142,6 @@ def payload_schema(kind: str) -> StructType:
 
 
 __all__ = [
-    "ALL_TABLES", "COMMAND_FIELDS", "DERIVED", "MONEY", "ORDER_MONEY", "STORED",
-    "BooleanType", "key_of", "payload_schema",
+    "ALL_TABLES", "COMMAND_FIELDS", "DERIVED", "MONEY", "ORDER_MONEY", "STORED", "key_of",
+    "payload_schema",
 ]

@@ -15,7 +15,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import list_dir, new_run_dir, path_exists, read_text, store_root, write_text
 from .schemas import ALL_TABLES
@@ -89,4 +88,4 @@ def read_snapshot(spark: SparkSession, store: str, version: str | None = None) -
     return Tables(spark, frames)
 
 
-__all__ = ["F", "persist_table", "publish_snapshot", "published_versions", "read_snapshot"]
+__all__ = ["persist_table", "publish_snapshot", "published_versions", "read_snapshot"]

@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from handloom.functions import expressions as X
 
@@ -75,4 +74,3 @@ def test_effective_price(spark):
                                 (Decimal("7"), Decimal("5"))], "f decimal(18,2), e decimal(18,2)")
     got = [r[0] for r in df.select(X.effective_price("f", "e")).collect()]
     assert got == [Decimal("5.00"), Decimal("5.00"), Decimal("7.00")]
-    assert F is not None

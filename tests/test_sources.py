@@ -4,7 +4,6 @@ import tempfile
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from handloom.sources.commands import command_table, parse_commands
 from handloom.sources.schemas import COMMANDS, STORED
@@ -71,7 +70,6 @@ def test_publish_and_read_back(spark, small):
     with pytest.raises(FileExistsError):
         publish_snapshot(t, store=store, version=sorted(
             v for v in __import__("os").listdir(store))[0])
-    assert F is not None
 
 
 def test_json_exports_read_with_declared_schema(spark, small):
