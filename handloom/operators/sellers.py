@@ -360,3 +360,44 @@ __all__ = [
     "seller_recent_reviews", "seller_requests", "seller_revenue", "seller_scorecard",
     "seller_top_products", "shop_list", "shop_profiles",
 ]
+
+
+def category_sales(t: Tables) -> DataFrame:
+    """Per category and order month: units and gross catalog revenue of counted orders.
+
+    The catalogue-side view of monthly earnings: the same lines (existing
+    products, orders not NULL and not exactly ``cancelled``), grouped by the
+    product's category instead of its seller.  Lines are summed per
+    (product, month) first, then joined to products.
+    """
+    orders = (t.shop_orders.filter(counted_status())
+              .select("order_id", month_of("created_at").alias("month")))
+    items = t.order_items.filter(F.col("p_id").isNotNull()).select(
+        "order_id", "p_id", "quantity", line_amount("price", "quantity").alias("amount"))
+    per_product = (items.join(orders, "order_id").groupBy("p_id", "month")
+                   .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount")))
+    cats = bounded_broadcast(t.categories.select("c_id", F.col("c_name").alias("category_name")))
+    prods = t.products.select("p_id", "c_id").join(cats, "c_id", "left")
+    return (per_product.join(prods, "p_id").groupBy("c_id", "category_name", "month")
+            .agg(F.sum("units").cast("long").alias("units"),
+                 F.sum("amount").cast("decimal(38,2)").alias("gross_revenue")))
+
+
+def coupon_usage(t: Tables) -> DataFrame:
+    """Per coupon code named on orders: orders, discount granted and amount paid.
+
+    Every stored coupon appears (0 orders when unused); a code on orders
+    that is not in the coupon table still gets its row, with NULL status.
+    """
+    used = (t.shop_orders.filter(F.col("coupon_used").isNotNull()).groupBy("coupon_used")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("discount_amount").alias("discount"),
+                 F.sum("total_amount").alias("paid")))
+    coupons = t.coupons.select(F.col("cp_code").alias("coupon_used"), "cp_discount_perc",
+                               "cp_status")
+    out = coupons.join(used, "coupon_used", "full_outer")
+    return out.select(
+        F.col("coupon_used").alias("code"), "cp_discount_perc", "cp_status",
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("discount", F.lit(0)).cast("decimal(38,4)").alias("discount_total"),
+        F.coalesce("paid", F.lit(0)).cast("decimal(38,4)").alias("paid_total"))

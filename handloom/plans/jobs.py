@@ -514,3 +514,13 @@ def merge_guest_carts(spark, path, guest):
                   "merge_guest_carts").groupBy("u_id", "p_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("quantity").cast("long").alias("quantity"),
         F.min_by("custom_note", "cart_id").alias("custom_note"))
+
+
+# --- added reports ---------------------------------------------------------
+
+def category_sales(spark, path):
+    return sellers.category_sales(_t(spark, path))
+
+
+def coupon_usage(spark, path):
+    return sellers.coupon_usage(_t(spark, path))

@@ -27,7 +27,8 @@ REPORTS = [
     "buyer_requests", "buyer_complaints", "pending_reviews", "buyer_order_stats",
     "buyer_request_stats", "buyer_recent_orders", "buyer_recent_requests",
     "buyer_profile_summary", "quote_requests", "request_previews", "cart_lines", "cart_counts",
-    "cart_totals", "active_coupons", "checkout_totals", "payment_amounts",
+    "cart_totals", "active_coupons", "checkout_totals", "payment_amounts", "category_sales",
+    "coupon_usage",
 ]
 
 ONE_ROW_CROSS = {"platform_kpis", "order_status_share", "buyer_complaints", "wishlist_items",

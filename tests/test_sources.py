@@ -1,5 +1,6 @@
 """Readers, validation, command parsing and snapshot publishing."""
 
+import os
 import tempfile
 from datetime import datetime
 
@@ -68,8 +69,7 @@ def test_publish_and_read_back(spark, small):
     assert back.products.schema == t.products.schema
     assert back.products.exceptAll(t.products).count() == 0
     with pytest.raises(FileExistsError):
-        publish_snapshot(t, store=store, version=sorted(
-            v for v in __import__("os").listdir(store))[0])
+        publish_snapshot(t, store=store, version=sorted(os.listdir(store))[0])
 
 
 def test_json_exports_read_with_declared_schema(spark, small):
