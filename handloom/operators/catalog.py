@@ -23,8 +23,13 @@ def categories_small(t: Tables) -> DataFrame:
     return bounded_broadcast(t.categories)
 
 
-def product_cards(t: Tables) -> DataFrame:
-    """One card per product: first image, shop, category, mean rating, review counts."""
+def product_cards(t: Tables, fanout: bool = True) -> DataFrame:
+    """One card per product: first image, shop, category, mean rating, review counts.
+
+    With ``fanout`` (the listings' behaviour) ``review_count`` is the review
+    count times the image count; without it, the true count.
+    ``true_review_count`` is always the true count.
+    """
     imgs = primary_images(t)
     revs = review_totals(t).select(
         "p_id", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"),
@@ -45,7 +50,8 @@ def product_cards(t: Tables) -> DataFrame:
         image_count.alias("image_count"), F.col("profile_seller").alias("seller_id"),
         "shop_name", "category_name", F.col("avg_rating").cast("double").alias("avg_rating"),
         true_count.alias("true_review_count"),
-        (true_count * F.greatest(image_count, F.lit(1))).alias("review_count"),
+        (true_count * (F.greatest(image_count, F.lit(1)) if fanout else F.lit(1)))
+        .alias("review_count"),
         # carried for filters and ordering; not part of the card itself
         F.col("owner_id").alias("product_seller_id"), "c_id", "created_at", "p_occasion",
         "p_status")
