@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import (
     clean_email, clean_text, coalesce_false, is_int_text, join_addons, parse_int, parse_money,
 )
-from ..plans.ranking import rank_within
+from ..plans.ranking import cut_lineage, rank_within
 from ..sources.commands import command_table, parse_commands
 from ..sources.schemas import ALL_TABLES, MONEY
 from ..sources.tables import Tables
@@ -429,13 +429,13 @@ def upsert_reviews(t: Tables, parsed: DataFrame | None = None) -> Change:
     pairs = per_pair.join(existing, ["u_id", "p_id"], "left").crossJoin(
         _max_id(t.reviews, "r_id"))
     is_new = F.col("_rid").isNull()
-    report = pairs.select(
+    report = cut_lineage(pairs.select(
         "u_id", "p_id",
         F.when(is_new, F.col("_max_id") + F.col("_first_seq")).otherwise(F.col("_rid"))
         .alias("r_id"),
         F.col("_v._rating").alias("rating"), F.col("_v._comment").alias("comment"),
         F.when(is_new, F.col("_first_ts")).otherwise(F.col("_created")).alias("created_at"),
-        is_new.alias("is_new"))
+        is_new.alias("is_new")))
     updates = report.filter(~F.col("is_new")).select(
         "r_id", F.col("rating").alias("_nr"), F.col("comment").alias("_nc"))
     reviews = t.reviews.join(updates, "r_id", "left")
