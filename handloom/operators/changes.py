@@ -73,6 +73,25 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def with_new_ids(rows: DataFrame, table: DataFrame, key: str, order_col: str = "seq",
+                 stride: int = 1, position: str | None = None) -> DataFrame:
+    """Give ``rows`` fresh ids for ``table``: ``max(id) + order x stride (+ position)``.
+
+    The highest stored id is a one-row aggregate joined to every row, so ids
+    are assigned in parallel, repeat exactly on a rerun, and never collide
+    with stored ones (they leave gaps).
+    """
+    new_id = F.col("_max_id") + F.col(order_col) * F.lit(stride)
+    if position is not None:
+        new_id = new_id + F.col(position)
+    return rows.crossJoin(_max_id(table, key)).withColumn(key, new_id).drop("_max_id")
+
+
+def append_rows(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The stored table plus ``rows``, conformed to its columns (absent ones NULL)."""
+    return table.unionByName(_conform(rows, name))
+
+
 def _id(c: str):
     """A payload field read as an integer id (NULL when it is not one)."""
     return F.when(is_int_text(F.col(c)), F.trim(F.col(c)).try_cast("long"))
@@ -473,27 +492,27 @@ def file_complaints(t: Tables, parsed: DataFrame | None = None) -> Change:
     c = _cmds(t, "complaint", parsed).withColumn("complaint_text", clean_text("text"))
     bad = F.when(F.coalesce(F.col("complaint_text"), F.lit("")) == "", F.lit("empty_text"))
     rejected = _rejections(c, bad)
-    ok = c.filter(bad.isNull()).crossJoin(_max_id(t.complaints, "comp_id"))
-    report = ok.select("seq", (F.col("_max_id") + F.col("seq")).alias("comp_id"), "u_id",
+    ok = with_new_ids(c.filter(bad.isNull()), t.complaints, "comp_id")
+    report = ok.select("seq", "comp_id", "u_id",
                        _id("order_id").alias("o_id"), "complaint_text",
                        F.lit("open").alias("complaint_status"), F.col("ts").alias("created_at"))
-    complaints = t.complaints.unionByName(_conform(report, "complaints"))
+    complaints = append_rows(t.complaints, report, "complaints")
     return Change(t.replace(complaints=complaints), report, rejected)
 
 
 def submit_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
     """Insert custom-order requests as ``pending``, storing options and estimate as sent."""
-    c = _cmds(t, "request_submit", parsed).crossJoin(_max_id(t.custom_requests, "cr_id"))
+    c = with_new_ids(_cmds(t, "request_submit", parsed), t.custom_requests, "cr_id")
     addons = F.coalesce(join_addons("addons"), F.lit(""))
     report = c.select(
-        "seq", (F.col("_max_id") + F.col("seq")).alias("cr_id"), "u_id",
+        "seq", "cr_id", "u_id",
         _id("seller_id").alias("seller_id"), "product_type", "product_size",
         "color_complexity", addons.alias("personalization_details"), "urgency",
         F.coalesce(F.col("quantity").try_cast("int"), F.lit(1)).alias("quantity"),
         F.col("estimated_price").try_cast("decimal(38,8)").cast(MONEY).alias("estimated_price"),
         F.coalesce(clean_text("custom_message"), F.lit("")).alias("custom_message"),
         F.lit("pending").alias("status"), F.col("ts").alias("created_at"))
-    reqs = t.custom_requests.unionByName(_conform(report, "custom_requests"))
+    reqs = append_rows(t.custom_requests, report, "custom_requests")
     return Change(t.replace(custom_requests=reqs), report, _empty_rejections(t))
 
 
