@@ -1,7 +1,7 @@
 -- The coupon in force just before each checkout: the buyer's latest claim of an exact
 -- active code after the buyer's previous checkout.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 ck AS (SELECT seq, u_id FROM p WHERE kind = 'checkout'),
 cl AS (
   SELECT p.seq, p.u_id, cp.cp_code AS code, cp.cp_discount_perc AS pct

@@ -1,7 +1,7 @@
 -- Each buyer's first checkout, priced from the stored cart and accepted requests, with the
 -- coupon claimed before it; refused when the basket is empty or holds a deleted product.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 ck AS (SELECT seq, u_id, payload FROM p WHERE kind = 'checkout' AND u_id IS NOT NULL),
 fck AS (SELECT ck.* FROM ck WHERE seq = (SELECT min(k2.seq) FROM ck k2 WHERE k2.u_id = ck.u_id)),
 cartl AS (

@@ -1,7 +1,7 @@
 -- Sellers' decisions on their own requests: status of the last one, price and time of the
 -- last accept.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 d AS (
   SELECT p.seq, r.cr_id, json_extract_string(p.payload, '$.action') AS action,
          CAST(CAST(json_extract_string(p.payload, '$.final_price') AS DECIMAL(38,8)) AS DECIMAL(18,2)) AS fp,

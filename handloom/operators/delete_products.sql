@@ -1,6 +1,6 @@
 -- The first allowed delete of an existing product: an admin (images too) or its owner.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'product_delete'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'product_delete'),
 d AS (
   SELECT p.seq, pr.p_id, s.u_role = 'admin' AS by_admin
   FROM p JOIN products pr ON pr.p_id = TRY_CAST(json_extract_string(p.payload, '$.p_id') AS BIGINT)

@@ -1,6 +1,6 @@
 -- The owner's latest accepted edit overwrites six fields; price and stock parsed leniently.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'product_edit'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'product_edit'),
 e AS (
   SELECT p.seq, pr.p_id, json_extract_string(p.payload, '$.p_name') AS p_name,
          json_extract_string(p.payload, '$.p_price') AS price_t, json_extract_string(p.payload, '$.p_stock') AS stock_t,

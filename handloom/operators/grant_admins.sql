@@ -1,6 +1,6 @@
 -- Distinct e-mails of admins' grant commands: users matched exactly, or one created.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'admin_grant'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'admin_grant'),
 g AS (SELECT DISTINCT json_extract_string(p.payload, '$.email') AS u_email
       FROM p JOIN users s ON s.u_id = p.u_id AND s.u_role = 'admin'
       WHERE json_extract_string(p.payload, '$.email') IS NOT NULL)

@@ -1,6 +1,6 @@
 -- Admin-loaded codes not yet stored: the lowest-seq command of a code wins.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'coupon_load'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'coupon_load'),
 l AS (
   SELECT p.seq, p.ts, json_extract_string(p.payload, '$.code') AS code,
          TRY_CAST(json_extract_string(p.payload, '$.discount') AS INTEGER) AS pct

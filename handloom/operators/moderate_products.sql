@@ -1,6 +1,6 @@
 -- The latest admin decision on an existing product.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'product_decision'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'product_decision'),
 d AS (SELECT p.seq, TRY_CAST(json_extract_string(p.payload, '$.p_id') AS BIGINT) AS p_id,
              json_extract_string(p.payload, '$.action') AS action
       FROM p JOIN users s ON s.u_id = p.u_id AND s.u_role = 'admin'),

@@ -1,7 +1,7 @@
 -- Admin decisions on existing targets: the last one fixes the status; approval at any point
 -- sets role 'Seller'.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 d AS (
   SELECT p.seq, TRY_CAST(json_extract_string(p.payload, '$.target_u_id') AS BIGINT) AS target,
          json_extract_string(p.payload, '$.action') AS action

@@ -1,6 +1,6 @@
 -- Recipients of applied seller decisions, new requests, request decisions and paid requests.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 sd AS (
   SELECT p.seq, CASE WHEN json_extract_string(p.payload, '$.action') = 'approve' THEN 'seller_approved'
                      ELSE 'seller_rejected' END AS event,

@@ -1,7 +1,7 @@
 -- Sign-ups in seq order: stripped fields, lower-cased e-mail; incomplete forms and e-mails in
 -- use (stored, or taken by an earlier accepted sign-up) are refused.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'register'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'register'),
 f AS (
   SELECT seq, ts,
          regexp_replace(json_extract_string(payload, '$.first_name'), '^[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+$', '', 'g') AS fn,

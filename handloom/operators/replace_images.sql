@@ -1,6 +1,6 @@
 -- The owner's latest upload with a non-empty name replaces a product's images.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'images_replace'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'images_replace'),
 r AS (
   SELECT p.seq, pr.p_id, list_filter(CAST(json_extract(p.payload, '$.files') AS VARCHAR[]), lambda x: x IS NOT NULL AND x <> '') AS names
   FROM p JOIN products pr ON pr.p_id = TRY_CAST(json_extract_string(p.payload, '$.p_id') AS BIGINT)

@@ -1,6 +1,6 @@
 -- A seller's latest shop edit overwrites the three fields of all the seller's profiles.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND kind = 'shop_update'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'shop_update'),
 e AS (SELECT p.seq, p.u_id, json_extract_string(p.payload, '$.shop_name') AS s,
              json_extract_string(p.payload, '$.seller_bio') AS b,
              json_extract_string(p.payload, '$.workshop_address') AS w

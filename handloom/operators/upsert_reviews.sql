@@ -1,8 +1,8 @@
 -- partial: new review ids are not fixed, so r_id is left out.
 -- Accepted reviews (rating 1-5, non-blank comment) per (user, product): latest values; the
 -- stored pair keeps its time, a new pair takes the first command's time.
-WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, payload FROM commands),
-p AS (SELECT * FROM c WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 r AS (
   SELECT seq, ts, u_id, TRY_CAST(json_extract_string(payload, '$.p_id') AS BIGINT) AS p_id,
          TRY_CAST(json_extract_string(payload, '$.rating') AS INTEGER) AS rating,
