@@ -13,13 +13,14 @@ from handloom.plans import jobs
 from .helpers import duckdb_result, rows_of, spark_rows
 
 SQL = all_sql()
+JOB_NAMES = {"load_tables": "load_tables_job", "publish_snapshot": "publish_snapshot_job"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_job_matches_plain_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
-    job = getattr(jobs, name)
+    job = getattr(jobs, JOB_NAMES.get(name, name))
     expected = duckdb_result(path, SQL[name])
     result = job(spark, path)
     if is_partial(SQL[name]):
