@@ -1,6 +1,6 @@
 -- Accepted complaints with the order number when that order exists, newest first per buyer.
 WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
-p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'complaint'),
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'complaint' AND u_id IS NOT NULL),
 t AS (SELECT seq, ts, u_id, TRY_CAST(json_extract_string(payload, '$.order_id') AS BIGINT) AS order_id,
              regexp_replace(json_extract_string(payload, '$.text'), '^[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+$', '', 'g') AS complaint_text
       FROM p)

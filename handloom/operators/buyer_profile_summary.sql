@@ -1,7 +1,7 @@
 -- Per user: orders, requests, pending reviews, cart units and wishlist size.
 WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
 t AS (SELECT u_id, TRY_CAST(json_extract_string(payload, '$.p_id') AS BIGINT) AS p_id
-      FROM c WHERE kind = 'wishlist_toggle' AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
+      FROM c WHERE kind = 'wishlist_toggle' AND u_id IS NOT NULL AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 w AS (SELECT u_id, COUNT(*) AS n FROM (SELECT u_id, p_id FROM t WHERE p_id IS NOT NULL AND p_id <> 0
       GROUP BY u_id, p_id HAVING COUNT(*) % 2 = 1) x GROUP BY u_id),
 o AS (SELECT u_id, COUNT(*) AS total, COUNT(*) FILTER (WHERE order_status IN ('pending','confirmed','processing','shipped')) AS active

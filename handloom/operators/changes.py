@@ -434,7 +434,8 @@ def upsert_reviews(t: Tables, parsed: DataFrame | None = None) -> Change:
     c = _cmds(t, "review", parsed).select(
         "seq", "ts", "u_id", _id("p_id").alias("p_id"), parse_int("rating").alias("_rating"),
         clean_text("comment").alias("_comment"))
-    bad = (F.when(F.col("p_id").isNull(), "bad_product")
+    bad = (F.when(F.col("u_id").isNull(), "no_user")
+           .when(F.col("p_id").isNull(), "bad_product")
            .when(~coalesce_false(F.col("_rating").between(1, 5)), "bad_rating")
            .when(F.coalesce(F.col("_comment"), F.lit("")) == "", "empty_comment"))
     rejected = _rejections(c, bad)
@@ -469,7 +470,8 @@ def upsert_reviews(t: Tables, parsed: DataFrame | None = None) -> Change:
 def toggle_wishlist(t: Tables, parsed: DataFrame | None = None) -> Change:
     """Each accepted toggle flips membership; an odd count leaves the pair present."""
     c = _cmds(t, "wishlist_toggle", parsed).withColumn("_pid", _id("p_id"))
-    bad = F.when(F.col("_pid").isNull() | (F.col("_pid") == 0), F.lit("bad_product"))
+    bad = (F.when(F.col("u_id").isNull(), F.lit("no_user"))
+           .when(F.col("_pid").isNull() | (F.col("_pid") == 0), F.lit("bad_product")))
     rejected = _rejections(c, bad)
     ok = c.filter(bad.isNull())
     existing = t.wishlist.select("u_id", F.col("p_id").alias("_pid"),
@@ -490,7 +492,8 @@ def toggle_wishlist(t: Tables, parsed: DataFrame | None = None) -> Change:
 def file_complaints(t: Tables, parsed: DataFrame | None = None) -> Change:
     """Insert ``open`` complaints with non-blank text; the order number is unchecked."""
     c = _cmds(t, "complaint", parsed).withColumn("complaint_text", clean_text("text"))
-    bad = F.when(F.coalesce(F.col("complaint_text"), F.lit("")) == "", F.lit("empty_text"))
+    bad = (F.when(F.col("u_id").isNull(), F.lit("no_user"))
+           .when(F.coalesce(F.col("complaint_text"), F.lit("")) == "", F.lit("empty_text")))
     rejected = _rejections(c, bad)
     ok = with_new_ids(c.filter(bad.isNull()), t.complaints, "comp_id")
     report = ok.select("seq", "comp_id", "u_id",
@@ -501,8 +504,10 @@ def file_complaints(t: Tables, parsed: DataFrame | None = None) -> Change:
 
 
 def submit_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
-    """Insert custom-order requests as ``pending``, storing options and estimate as sent."""
-    c = with_new_ids(_cmds(t, "request_submit", parsed), t.custom_requests, "cr_id")
+    """Insert custom-order requests of signed-in senders as ``pending``, options and estimate as sent."""
+    sent = _cmds(t, "request_submit", parsed)
+    rejected = _rejections(sent, F.when(F.col("u_id").isNull(), F.lit("no_user")))
+    c = with_new_ids(sent.filter(F.col("u_id").isNotNull()), t.custom_requests, "cr_id")
     addons = F.coalesce(join_addons("addons"), F.lit(""))
     report = c.select(
         "seq", "cr_id", "u_id",
@@ -513,7 +518,7 @@ def submit_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
         F.coalesce(clean_text("custom_message"), F.lit("")).alias("custom_message"),
         F.lit("pending").alias("status"), F.col("ts").alias("created_at"))
     reqs = append_rows(t.custom_requests, report, "custom_requests")
-    return Change(t.replace(custom_requests=reqs), report, _empty_rejections(t))
+    return Change(t.replace(custom_requests=reqs), report, rejected)
 
 
 def decide_requests(t: Tables, parsed: DataFrame | None = None) -> Change:

@@ -11,7 +11,7 @@ sd AS (
 ),
 rs AS (
   SELECT seq, 'request_created' AS event, TRY_CAST(json_extract_string(payload, '$.seller_id') AS BIGINT) AS recipient_u_id
-  FROM p WHERE kind = 'request_submit'
+  FROM p WHERE kind = 'request_submit' AND u_id IS NOT NULL
 ),
 rd AS (
   SELECT p.seq, CASE WHEN json_extract_string(p.payload, '$.action') = 'accept' THEN 'request_accepted'

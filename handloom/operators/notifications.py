@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.commands import command_table, parse_commands
 from ..sources.tables import Tables
-from .changes import _id, decide_requests, moderate_sellers
+from .changes import _id, decide_requests, moderate_sellers, submit_requests
 from .checkout import checkout_orders
 
 
@@ -28,7 +28,8 @@ def notification_outbox(t: Tables, parsed: DataFrame | None = None) -> DataFrame
         "seq", F.when(F.col("action") == "approve", "seller_approved")
         .otherwise("seller_rejected").alias("event"),
         _id("target_u_id").alias("recipient_u_id"))
-    created = command_table(parsed, "request_submit").select(
+    submits = command_table(parsed, "request_submit")
+    created = _applied(submits, submit_requests(t, parsed).rejected).select(
         "seq", F.lit("request_created").alias("event"), _id("seller_id").alias("recipient_u_id"))
     req_decisions = command_table(parsed, "request_decision").withColumn("_cr", _id("cr_id"))
     buyers = t.custom_requests.select(F.col("cr_id").alias("_cr"),

@@ -1,7 +1,7 @@
 -- partial: new request ids are not fixed, so cr_id is left out.
 -- Every request_submit becomes a pending request with its fields as sent.
 WITH c AS (SELECT DISTINCT seq, ts, kind, u_id, CASE WHEN json_valid(payload) THEN payload END AS payload FROM commands),
-p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'request_submit')
+p AS (SELECT * FROM c WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AND kind = 'request_submit' AND u_id IS NOT NULL)
 SELECT seq, u_id, TRY_CAST(json_extract_string(payload, '$.seller_id') AS BIGINT) AS seller_id,
        json_extract_string(payload, '$.product_type') AS product_type,
        json_extract_string(payload, '$.product_size') AS product_size,

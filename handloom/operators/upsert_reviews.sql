@@ -7,7 +7,7 @@ r AS (
   SELECT seq, ts, u_id, TRY_CAST(json_extract_string(payload, '$.p_id') AS BIGINT) AS p_id,
          TRY_CAST(json_extract_string(payload, '$.rating') AS INTEGER) AS rating,
          regexp_replace(json_extract_string(payload, '$.comment'), '^[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+$', '', 'g') AS comment
-  FROM p WHERE kind = 'review'
+  FROM p WHERE kind = 'review' AND u_id IS NOT NULL
 ),
 ok AS (SELECT * FROM r WHERE p_id IS NOT NULL AND rating BETWEEN 1 AND 5 AND COALESCE(comment, '') <> ''),
 agg AS (SELECT u_id, p_id, arg_max(rating, seq) AS rating, arg_max(comment, seq) AS comment,
