@@ -474,17 +474,21 @@ def toggle_wishlist(t: Tables, parsed: DataFrame | None = None) -> Change:
            .when(F.col("_pid").isNull() | (F.col("_pid") == 0), F.lit("bad_product")))
     rejected = _rejections(c, bad)
     ok = c.filter(bad.isNull())
-    existing = t.wishlist.select("u_id", F.col("p_id").alias("_pid"),
-                                 F.lit(1).alias("_n"), F.lit(0).alias("seq"),
+    existing = t.wishlist.select("u_id", F.col("p_id").alias("_pid"), "w_id",
+                                 F.lit(1).alias("_n"), F.lit(0).cast("long").alias("seq"),
                                  F.col("created_at").alias("ts"))
-    events = ok.select("u_id", "_pid", F.lit(1).alias("_n"), "seq", "ts").unionByName(existing)
-    pairs = events.groupBy("u_id", "_pid").agg(
+    toggles = ok.select("u_id", "_pid", F.lit(None).cast("long").alias("w_id"),
+                        F.lit(1).alias("_n"), "seq", "ts")
+    pairs = toggles.unionByName(existing).groupBy("u_id", "_pid").agg(
         F.sum("_n").alias("_toggles"), F.max_by("ts", "seq").alias("created_at"),
-        F.max("seq").alias("_last"))
-    present = pairs.filter(F.col("_toggles") % 2 == 1).select(
-        "u_id", F.col("_pid").alias("p_id"), "created_at", "_last")
-    wishlist = present.crossJoin(_max_id(t.wishlist, "w_id")).select(
-        (F.col("_max_id") + F.col("_last")).alias("w_id"), "u_id", "p_id", "created_at")
+        F.max("seq").alias("_last"), F.max("w_id").alias("_old_id"))
+    present = pairs.filter(F.col("_toggles") % 2 == 1)
+    # untouched pairs keep their id; a pair added by a toggle gets a new one
+    base = existing.agg(F.coalesce(F.max("w_id"), F.lit(0)).alias("_max_id"))
+    wishlist = present.crossJoin(base).select(
+        F.when(F.col("_last") == 0, F.col("_old_id"))
+        .otherwise(F.col("_max_id") + F.col("_last")).alias("w_id"),
+        "u_id", F.col("_pid").alias("p_id"), "created_at")
     report = wishlist.select("u_id", "p_id", "created_at")
     return Change(t.replace(wishlist=wishlist), report, rejected)
 

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from handloom.operators import adhoc, catalog
-from handloom.operators.changes import add_products, merge_guest_carts, submit_requests
+from handloom.operators.changes import (
+    add_products, merge_guest_carts, submit_requests, toggle_wishlist,
+)
 from handloom.sources.schemas import CART
 from handloom.sources.tables import bundle_from, load_tables
 
@@ -56,3 +58,16 @@ def test_new_ids_are_unique_and_fresh(spark, small):
     assert added.product_images.select("img_id").distinct().count() == added.product_images.count()
     reqs = submit_requests(t).tables.custom_requests
     assert reqs.select("cr_id").distinct().count() == reqs.count()
+
+
+def test_wishlist_ids_stay_unique_across_batches(spark, small):
+    t = load_tables(spark, small)
+    cut = t.commands.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    mid = toggle_wishlist(t.replace(commands=t.commands.filter(F.col("seq") <= cut))).tables
+    final = toggle_wishlist(mid.replace(commands=t.commands.filter(F.col("seq") > cut)))
+    rows = final.tables.wishlist.collect()
+    assert len({r.w_id for r in rows}) == len(rows)
+    kept = {(r.u_id, r.p_id): r.w_id for r in mid.wishlist.collect()}
+    again = {(r.u_id, r.p_id): r.w_id for r in rows}
+    untouched = [k for k in kept if k in again and again[k] == kept[k]]
+    assert untouched
