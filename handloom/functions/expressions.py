@@ -172,8 +172,3 @@ def preview(c, n: int = 80) -> Column:
 
 def status_text(c) -> Column:
     return F.initcap(col_(c))
-
-
-def ci_equals(c, value: str) -> Column:
-    """Case-insensitive comparison with a literal."""
-    return F.lower(col_(c)) == value.lower()

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import day_of
 from ..plans.ranking import rank_within
 from ..sources.tables import Tables
 from .common import shop_of_user
@@ -162,7 +163,7 @@ def revenue_trend(t: Tables, as_of: dt.date, span: str = "30d") -> DataFrame:
         start = as_of - dt.timedelta(days=SPANS[span] - 1)
     spark = t.spark
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(as_of))).alias("day"))
-    day = F.to_date("created_at")
+    day = day_of("created_at")
     orders = (t.shop_orders
               .filter((F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())))
                       & (F.col("created_at") < F.lit(dt.datetime.combine(

@@ -13,10 +13,6 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def sql_for(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
-
-
 def is_partial(sql: str) -> bool:
     """A statement marked ``-- partial:`` leaves out columns whose values are not fixed."""
     return sql.lstrip().startswith("-- partial:")

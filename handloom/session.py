@@ -79,15 +79,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm

@@ -58,8 +58,3 @@ def typed_command_tables(t: Tables, parsed: DataFrame | None = None) -> dict[str
     """Every kind's typed table, from one parse of the log."""
     parsed = parsed if parsed is not None else parse_commands(t)
     return {kind: command_table(parsed, kind) for kind in COMMAND_FIELDS}
-
-
-def parse_report(t: Tables) -> DataFrame:
-    """The parse result without the raw payload."""
-    return parse_commands(t).drop("payload")

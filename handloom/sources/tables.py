@@ -8,11 +8,11 @@ so Parquet column pruning and filter pushdown reach the files.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import ALL_TABLES, DERIVED, STORED
+from .schemas import ALL_TABLES, DERIVED
 
 
 class Tables(Mapping):
@@ -106,7 +106,3 @@ def load_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> Table
 def bundle_from(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
     """A bundle from DataFrames held in memory (tables not given start empty)."""
     return Tables(spark, frames)
-
-
-def stored_names() -> Iterable[str]:
-    return list(STORED)
