@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from handloom.operators import sellers
 from handloom.plans import jobs
+from handloom.sources.tables import load_tables
 
 REPORTS = [
     "payout_summary", "seller_dashboard", "seller_revenue", "seller_order_counts",
@@ -43,3 +45,19 @@ def test_plan_is_jvm_only_and_pairless(spark, small, name):
     assert "CartesianProduct" not in plan
     if name not in ONE_ROW_CROSS:
         assert "BroadcastNestedLoopJoin" not in plan
+
+
+def _scan_lines(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+
+
+def test_filters_and_columns_reach_the_scan(spark, small):
+    df = jobs.search_catalog(spark, small)
+    scans = [s for s in _scan_lines(df) if "products.parquet" in s and "p_price" in s]
+    assert any("PushedFilters: [IsNotNull(p_price), GreaterThanOrEqual(p_price" in s for s in scans)
+    # the flagship job writes its table, so its operator's plan is inspected instead
+    plan = sellers.monthly_earnings(load_tables(spark, small))
+    orders = [s for s in _scan_lines(plan) if "shop_orders.parquet" in s]
+    assert orders and all("total_amount" not in s for s in orders)
+    assert any("Not(EqualTo(order_status,cancelled))" in s for s in orders)
