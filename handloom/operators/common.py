@@ -49,6 +49,19 @@ def review_totals(t: Tables) -> DataFrame:
                  F.count("rating").alias("n_ratings")))
 
 
+def left_join_skipping_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``key``, without shuffling rows whose key is NULL.
+
+    A NULL key never matches, yet a shuffle join would send every such row
+    to the same task; when most rows have no key (catalog lines have no
+    request) that task would hold nearly all the data.  Those rows bypass
+    the join and get NULL right-hand columns instead.
+    """
+    keyed = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    unkeyed = left.filter(F.col(key).isNull())
+    return keyed.unionByName(unkeyed, allowMissingColumns=True)
+
+
 def attributed_lines(t: Tables) -> DataFrame:
     """Order lines with the seller reached through their product and their request.
 
@@ -65,8 +78,9 @@ def attributed_lines(t: Tables) -> DataFrame:
                                     F.col("seller_id").alias("request_seller"),
                                     F.col("reference_image").alias("request_image"),
                                     F.lit(True).alias("request_exists"))
-    return (items.join(prods, "p_id", "left")
-            .join(reqs, "custom_request_id", "left")
+    lines = left_join_skipping_nulls(left_join_skipping_nulls(items, prods, "p_id"), reqs,
+                                     "custom_request_id")
+    return (lines
             .withColumn("product_exists", F.coalesce("product_exists", F.lit(False)))
             .withColumn("request_exists", F.coalesce("request_exists", F.lit(False)))
             .withColumn("amount", line_amount("price", "quantity")))
