@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -153,8 +154,10 @@ def run_live_cart_counts(spark: SparkSession, source: str, out: str | None = Non
     counts = live_cart_stream(cart_events(commands, cart))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{out}/updates")
+        # one folder per batch and attempt: a retried batch adds an identical copy
+        # beside the first instead of rewriting it
+        batch.write.mode("errorifexists").parquet(
+            f"{out}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     query = (counts.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out}/checkpoint")
@@ -165,7 +168,8 @@ def run_live_cart_counts(spark: SparkSession, source: str, out: str | None = Non
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     """Latest emitted count per buyer."""
-    updates = spark.read.schema(OUTPUT_SCHEMA + ", batch_id long").parquet(f"{out}/updates")
+    updates = (spark.read.option("basePath", f"{out}/updates").parquet(f"{out}/updates")
+               .withColumn("batch_id", F.col("batch_id").cast("long")))
     return (updates.groupBy("u_id")
             .agg(F.max_by("units", F.struct("batch_id", "last_seq")).alias("units"))
             .select("u_id", F.col("units").cast("long")))

@@ -14,6 +14,8 @@ commands in seq order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,15 +99,18 @@ def run_command_stream(spark: SparkSession, source: str, out: str | None = None,
         last_seq = int(meta["last_seq"])
         current = read_snapshot(spark, store, versions[-1])
         cmds = batch_df.dropDuplicates(["seq"]).filter(F.col("seq") > last_seq)
-        staged = f"{out}/staging/batch-{batch_id:09d}"
-        cmds.write.mode("overwrite").parquet(f"{staged}/commands")
+        # a fresh folder per attempt: a retried batch never touches an earlier attempt's files
+        staged = f"{out}/staging/batch-{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+        cmds.write.mode("errorifexists").parquet(f"{staged}/commands")
         cmds = spark.read.schema(COMMANDS).parquet(f"{staged}/commands")
         top = cmds.agg(F.max("seq")).first()[0]
         if top is None:
             return
         nxt, rejected = apply_batch(current, cmds, f"{staged}/steps")
-        rejected.write.mode("overwrite").parquet(f"{staged}/rejected")
-        publish_snapshot(nxt, store=store, version=f"v{batch_id + 1:015d}-batch",
+        rejected.write.mode("errorifexists").parquet(f"{staged}/rejected")
+        # versions sort by batch; an attempt that died before its marker is never read
+        publish_snapshot(nxt, store=store,
+                         version=f"v{batch_id + 1:015d}-{uuid.uuid4().hex[:12]}",
                          tables=[n for n in ALL_TABLES if n != "commands"],
                          meta={"last_seq": max(int(top), last_seq), "batch_id": batch_id})
 
