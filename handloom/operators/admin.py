@@ -50,12 +50,14 @@ def _newest_first(df: DataFrame, key: str) -> DataFrame:
 
 
 def buyer_directory(t: Tables) -> DataFrame:
+    """Accounts with role exactly ``buyer``, newest first."""
     buyers = t.users.filter(F.col("u_role") == "buyer").select(
         "u_id", "u_name", "u_email", "phone_number", "approval_status", "created_at")
     return _newest_first(buyers, "u_id")
 
 
 def seller_directory(t: Tables) -> DataFrame:
+    """Accounts with role exactly ``seller`` and their shop name, newest first."""
     shops = shop_of_user(t).select("u_id", "shop_name")
     sellers = t.users.filter(F.col("u_role") == "seller").join(shops, "u_id", "left").select(
         "u_id", "u_name", "u_email", "approval_status", "created_at", "shop_name")
@@ -63,6 +65,7 @@ def seller_directory(t: Tables) -> DataFrame:
 
 
 def pending_approvals(t: Tables) -> DataFrame:
+    """Accounts of any role awaiting approval, with shop name if any, newest first."""
     shops = shop_of_user(t).select("u_id", "shop_name")
     pending = (t.users.filter(F.col("approval_status") == "Pending").join(shops, "u_id", "left")
                .select("u_id", "u_name", "u_email", "u_role", "created_at", "shop_name"))
@@ -123,6 +126,7 @@ def platform_kpis(t: Tables) -> DataFrame:
 
 
 def user_stats(t: Tables) -> DataFrame:
+    """Sellers in total, approved and suspended; buyers; pending applications (one row)."""
     seller = F.col("u_role") == "seller"
     return t.users.agg(
         _count_if(seller).alias("total_sellers"),
@@ -133,6 +137,7 @@ def user_stats(t: Tables) -> DataFrame:
 
 
 def product_status_stats(t: Tables) -> DataFrame:
+    """Products in total and with status exactly Active, Pending and Reported (one row)."""
     s = F.col("p_status")
     return t.products.agg(
         F.count(F.lit(1)).alias("total"), _count_if(s == "Active").alias("active"),
