@@ -170,9 +170,8 @@ def revenue_trend(t: Tables, as_of: dt.date, span: str = "30d") -> DataFrame:
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(as_of))).alias("day"))
     day = day_of("created_at")
     orders = (t.shop_orders
-              .filter((F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())))
-                      & (F.col("created_at") < F.lit(dt.datetime.combine(
-                          as_of + dt.timedelta(days=1), dt.time()))))
+              .filter((F.col("created_at") >= _wall_clock(start))
+                      & (F.col("created_at") < _wall_clock(as_of + dt.timedelta(days=1))))
               .filter(~F.coalesce(F.lower("order_status") == "cancelled", F.lit(False)))
               .groupBy(day.alias("day"))
               .agg(F.sum("total_amount").alias("value"), F.count(F.lit(1)).alias("order_count")))
@@ -181,6 +180,11 @@ def revenue_trend(t: Tables, as_of: dt.date, span: str = "30d") -> DataFrame:
         F.coalesce("order_count", F.lit(0)).alias("order_count"))
 
 
+def _wall_clock(day: dt.date):
+    """Midnight of ``day`` as a zone-less timestamp, whatever the session's time zone."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def _months_back(day: dt.date, months: int) -> dt.date:
     """The day after the same day ``months`` months earlier (clamped to month end)."""
     y, m = day.year, day.month - months
