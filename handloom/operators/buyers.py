@@ -14,7 +14,7 @@ from ..plans.ranking import rank_within, top_k
 from ..sources.tables import Tables
 from .carts import cart_counts
 from .changes import file_complaints, toggle_wishlist
-from .common import attributed_lines, primary_images, shop_of_user
+from .common import attributed_lines, only, primary_images, shop_of_user
 
 ACTIVE_ORDER_STATUSES = ("pending", "confirmed", "processing", "shipped")
 
@@ -46,10 +46,10 @@ def _line_views(t: Tables) -> DataFrame:
             .withColumn("owner", owner))
 
 
-def order_history(t: Tables) -> DataFrame:
+def order_history(t: Tables, user: int | None = None) -> DataFrame:
     """One row per line of an existing order, with the order total and the line's shop."""
-    orders = t.shop_orders.select("order_id", "u_id", "total_amount", "order_status",
-                                  "created_at")
+    orders = only(t.shop_orders, "u_id", user).select(
+        "order_id", "u_id", "total_amount", "order_status", "created_at")
     shops = shop_of_user(t).select(F.col("u_id").alias("owner"), "shop_name")
     lines = _line_views(t).join(orders, "order_id").join(shops, "owner", "left")
     out = lines.select("u_id", "order_id", "oi_id", "total_amount", "order_status",
@@ -134,7 +134,7 @@ def buyer_complaints(t: Tables) -> DataFrame:
     return rank_within(out, ["u_id"], [F.col("created_at").desc_nulls_last(), F.col("seq")])
 
 
-def pending_reviews(t: Tables) -> DataFrame:
+def pending_reviews(t: Tables, user: int | None = None) -> DataFrame:
     """Lines of the buyer's ``delivered`` orders whose product the buyer has not reviewed."""
     delivered = t.shop_orders.filter(F.col("order_status") == "delivered").select(
         "order_id", "u_id")
@@ -142,16 +142,16 @@ def pending_reviews(t: Tables) -> DataFrame:
     reviewed = t.reviews.select("u_id", "p_id").distinct()
     unreviewed = lines.join(reviewed, ["u_id", "p_id"], "left_anti")
     counts = unreviewed.groupBy("u_id").agg(F.count(F.lit(1)).alias("n"))
-    return (t.users.select("u_id").join(counts, "u_id", "left")
+    return (only(t.users, "u_id", user).select("u_id").join(counts, "u_id", "left")
             .select("u_id", F.coalesce("n", F.lit(0)).alias("pending_reviews")))
 
 
-def buyer_order_stats(t: Tables) -> DataFrame:
+def buyer_order_stats(t: Tables, user: int | None = None) -> DataFrame:
     """Per user: all orders and active ones (pending, confirmed, processing, shipped)."""
     active = F.coalesce(F.col("order_status").isin(*ACTIVE_ORDER_STATUSES), F.lit(False))
     counts = t.shop_orders.groupBy("u_id").agg(F.count(F.lit(1)).alias("_t"),
                                                F.count_if(active).alias("_a"))
-    return (t.users.select("u_id").join(counts, "u_id", "left")
+    return (only(t.users, "u_id", user).select("u_id").join(counts, "u_id", "left")
             .select("u_id", F.coalesce("_t", F.lit(0)).alias("total_orders"),
                     F.coalesce("_a", F.lit(0)).alias("active_orders")))
 

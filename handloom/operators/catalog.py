@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import image_url, mean_rating, stars, strip_py, text_match
 from ..plans.ranking import bounded_broadcast, first_k, rank_within, top_k
 from ..sources.tables import Tables
-from .common import primary_images, review_totals, shop_of_user
+from .common import only, primary_images, review_totals, shop_of_user
 
 
 def categories_small(t: Tables) -> DataFrame:
@@ -252,26 +252,28 @@ def product_details(t: Tables) -> DataFrame:
         *cols, "shop_name", "category_name")
 
 
-def product_reviews(t: Tables) -> DataFrame:
+def product_reviews(t: Tables, product: int | None = None) -> DataFrame:
     """Reviews of existing products by existing users, newest first within the product."""
     users = t.users.select("u_id", F.col("u_name").alias("reviewer_name"))
-    revs = (t.reviews.join(t.products.select("p_id"), "p_id", "left_semi").join(users, "u_id")
+    revs = (only(t.reviews, "p_id", product).join(t.products.select("p_id"), "p_id", "left_semi")
+            .join(users, "u_id")
             .select("r_id", "p_id", "u_id", "reviewer_name", "rating", "comment", "created_at"))
     return rank_within(revs, ["p_id"], [F.col("created_at").desc_nulls_last(), F.col("r_id")])
 
 
-def product_ratings(t: Tables) -> DataFrame:
+def product_ratings(t: Tables, product: int | None = None) -> DataFrame:
     """Per product: exact mean rating (half-even, one decimal), whole stars, true count."""
     revs = review_totals(t)
-    out = t.products.select("p_id").join(revs, "p_id", "left")
+    out = only(t.products, "p_id", product).select("p_id").join(revs, "p_id", "left")
     avg = mean_rating(F.coalesce("rating_sum", F.lit(0)), F.coalesce("n_ratings", F.lit(0)))
     return out.select("p_id", avg.alias("avg_rating"), stars(avg).alias("stars"),
                       F.coalesce("n_reviews", F.lit(0)).alias("review_count"))
 
 
-def product_image_urls(t: Tables) -> DataFrame:
+def product_image_urls(t: Tables, product: int | None = None) -> DataFrame:
     """Every image of each existing product, URL normalised, numbered in upload order."""
-    imgs = (t.product_images.join(t.products.select("p_id"), "p_id", "left_semi")
+    imgs = (only(t.product_images, "p_id", product).join(t.products.select("p_id"), "p_id",
+                                                         "left_semi")
             .select("img_id", "p_id", image_url("image_url").alias("image_url")))
     return rank_within(imgs, ["p_id"], [F.col("img_id")], name="position").select(
         "img_id", "p_id", "position", "image_url")

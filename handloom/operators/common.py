@@ -86,6 +86,16 @@ def attributed_lines(t: Tables) -> DataFrame:
             .withColumn("amount", line_amount("price", "quantity")))
 
 
+def only(df: DataFrame, column: str, value) -> DataFrame:
+    """``df`` for one entity when ``value`` is given (the optional id filter of a report).
+
+    Catalyst pushes the predicate below aggregations and joins on that key,
+    down to the Parquet scan, so asking for one seller costs a scan of that
+    seller's rows rather than a full report.
+    """
+    return df if value is None else df.filter(F.col(column) == value)
+
+
 def users_with_role(t: Tables, role: str, fold_case: bool = False) -> DataFrame:
     r = F.col("u_role")
     cond = (F.lower(r) == role.lower()) if fold_case else (r == role)

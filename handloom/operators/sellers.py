@@ -18,7 +18,7 @@ from ..functions.expressions import (
 from ..plans.ranking import bounded_broadcast, first_k, rank_within, top_k
 from ..sources.tables import Tables
 from .common import (
-    attributed_lines, counted_status, primary_images, review_totals, shop_of_user,
+    attributed_lines, counted_status, only, primary_images, review_totals, shop_of_user,
     users_with_role,
 )
 
@@ -54,7 +54,8 @@ def monthly_earnings(t: Tables, seller: int | None = None) -> DataFrame:
     )
 
 
-def payout_summary(t: Tables, monthly: DataFrame | None = None) -> DataFrame:
+def payout_summary(t: Tables, monthly: DataFrame | None = None,
+                   seller: int | None = None) -> DataFrame:
     """Payout due (net of the latest month with sales) and lifetime earnings per seller."""
     monthly = monthly if monthly is not None else monthly_earnings(t)
     per_seller = monthly.groupBy("seller_id").agg(
@@ -64,7 +65,7 @@ def payout_summary(t: Tables, monthly: DataFrame | None = None) -> DataFrame:
     sellers = users_with_role(t, "seller").select(F.col("u_id").alias("seller_id"))
     joined = sellers.join(per_seller, "seller_id", "full_outer")
     gross = F.coalesce(F.col("lifetime_gross"), F.lit(0)).cast("decimal(38,2)")
-    return joined.select(
+    return only(joined, "seller_id", seller).select(
         "seller_id", "last_sales_month",
         F.when(F.col("last_sales_month").isNull(), F.lit(0)).otherwise(F.col("payout"))
         .cast("decimal(38,4)").alias("payout"),
@@ -144,9 +145,9 @@ def seller_pending_requests(t: Tables) -> DataFrame:
             .select("seller_id", F.coalesce("n", F.lit(0)).alias("pending_requests")))
 
 
-def seller_dashboard(t: Tables) -> DataFrame:
+def seller_dashboard(t: Tables, seller: int | None = None) -> DataFrame:
     """Revenue parts, orders touched and pending requests for every ``seller`` account."""
-    rev = seller_revenue(t).drop("fold_case")
+    rev = only(seller_revenue(t).drop("fold_case"), "seller_id", seller)
     return (rev.join(seller_order_counts(t), "seller_id", "left")
             .join(seller_pending_requests(t), "seller_id", "left")
             .select("seller_id", "catalog_revenue", "custom_revenue",
@@ -171,18 +172,19 @@ def shop_list(t: Tables) -> DataFrame:
     return rank_within(shops, [], [F.col("shop_name").asc_nulls_first(), F.col("sp_id")])
 
 
-def low_stock(t: Tables, threshold: int = 5) -> DataFrame:
+def low_stock(t: Tables, threshold: int = 5, seller: int | None = None) -> DataFrame:
     """Products with ``p_stock <= threshold``, lowest stock first within each seller."""
-    low = t.products.filter(F.col("p_stock") <= threshold).select(
+    low = only(t.products, "seller_id", seller).filter(F.col("p_stock") <= threshold).select(
         "seller_id", "p_id", "p_name", "p_stock")
     return rank_within(low, ["seller_id"], [F.col("p_stock"), F.col("p_id")])
 
 
-def seller_inventory(t: Tables) -> DataFrame:
+def seller_inventory(t: Tables, seller: int | None = None) -> DataFrame:
     """Each seller's products with category, main image and low-stock flag, newest first."""
     cats = bounded_broadcast(t.categories.select("c_id", "c_name"))
     imgs = primary_images(t).select("p_id", F.col("image_url").alias("main_image"))
-    inv = (t.products.select("seller_id", "p_id", "p_name", "p_price", "p_stock", "p_status",
+    inv = (only(t.products, "seller_id", seller).select(
+        "seller_id", "p_id", "p_name", "p_price", "p_stock", "p_status",
                              "c_id", "created_at")
            .join(cats, "c_id", "left").join(imgs, "p_id", "left")
            .withColumn("low_stock", F.col("p_stock") <= 5))
@@ -205,13 +207,13 @@ def _owned_lines(t: Tables) -> DataFrame:
     return lines
 
 
-def seller_order_lines(t: Tables) -> DataFrame:
+def seller_order_lines(t: Tables, seller: int | None = None) -> DataFrame:
     """Every seller's order lines, catalog and custom, with buyer, amount and payment state."""
     lines = _owned_lines(t)
     owner = F.when(F.col("product_exists"), F.col("product_seller")).when(
         F.col("request_exists"), F.col("request_seller"))
-    lines = lines.withColumn("seller_id", owner).filter(
-        F.col("product_exists") | F.col("request_exists"))
+    lines = only(lines.withColumn("seller_id", owner).filter(
+        F.col("product_exists") | F.col("request_exists")), "seller_id", seller)
     imgs = primary_images(t).select("p_id", F.col("image_url").alias("product_image"))
     shops = shop_of_user(t).select(F.col("u_id").alias("seller_id"), "shop_name")
     out = lines.join(imgs, "p_id", "left").join(shops, "seller_id", "left")
@@ -280,7 +282,8 @@ def seller_recent_reviews(t: Tables, k: int = 4) -> DataFrame:
                          "reviewer_name", "product_name")
 
 
-def seller_top_products(t: Tables, k: int = 5, fanout: bool = True) -> DataFrame:
+def seller_top_products(t: Tables, k: int = 5, fanout: bool = True,
+                        seller: int | None = None) -> DataFrame:
     """Each seller's k best-selling products by units, counting every order status.
 
     With ``fanout`` units and revenue are multiplied by the image count, as
@@ -290,7 +293,7 @@ def seller_top_products(t: Tables, k: int = 5, fanout: bool = True) -> DataFrame
             .groupBy("p_id").agg(F.sum("quantity").alias("units"),
                                  F.sum(line_amount("price", "quantity")).alias("rev")))
     imgs = primary_images(t)
-    prods = t.products.select("p_id", "seller_id", "p_name")
+    prods = only(t.products, "seller_id", seller).select("p_id", "seller_id", "p_name")
     per = prods.join(sold, "p_id").join(imgs, "p_id", "left")
     factor = (F.greatest(F.coalesce("image_count", F.lit(0)), F.lit(1)) if fanout
               else F.lit(1))
