@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from handloom.operators import adhoc, catalog
+from handloom.operators.admin import lookup_users
 from handloom.operators.changes import (
     add_products, merge_guest_carts, submit_requests, toggle_wishlist,
 )
@@ -71,3 +72,18 @@ def test_wishlist_ids_stay_unique_across_batches(spark, small):
     again = {(r.u_id, r.p_id): r.w_id for r in rows}
     untouched = [k for k in kept if k in again and again[k] == kept[k]]
     assert untouched
+
+
+def test_lookup_users_by_id_and_email(spark, small):
+    t = load_tables(spark, small)
+    some = t.users.filter(F.col("u_email").isNotNull()).orderBy("u_id").limit(3).collect()
+    # made-up keys for the test: two real ids, one unknown id and one that is not a number
+    keys = spark.createDataFrame([(str(some[0].u_id),), (str(some[1].u_id),), ("999999999",),
+                                  ("abc",)], "key string")
+    by_id = {r.key: r.u_id for r in lookup_users(t, keys, "id").collect()}
+    assert by_id == {str(some[0].u_id): some[0].u_id, str(some[1].u_id): some[1].u_id}
+    mails = spark.createDataFrame([(some[2].u_email,), (some[2].u_email.upper() + " ",)],
+                                  "key string")
+    by_mail = lookup_users(t, mails, "email").collect()
+    assert [r.u_id for r in by_mail if r.key == some[2].u_email] == [some[2].u_id]
+    assert all(r.key == r.u_email for r in by_mail)
