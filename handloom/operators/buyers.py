@@ -107,13 +107,14 @@ def wishlist_items(t: Tables) -> DataFrame:
     return rank_within(items, ["u_id"], [F.col("wished_at").desc_nulls_last(), F.col("p_id")])
 
 
-def buyer_requests(t: Tables) -> DataFrame:
+def buyer_requests(t: Tables, user: int | None = None) -> DataFrame:
     """Requests each buyer sent, with shop, seller's name and phone, effective price."""
     shops = shop_of_user(t).select(F.col("u_id").alias("seller_id"), "shop_name")
     sellers = t.users.select(F.col("u_id").alias("seller_id"),
                              full_name("first_name", "last_name").alias("seller_name"),
                              F.col("phone_number").alias("seller_phone"))
-    reqs = t.custom_requests.join(shops, "seller_id").join(sellers, "seller_id")
+    reqs = (only(t.custom_requests, "u_id", user).join(shops, "seller_id")
+            .join(sellers, "seller_id"))
     return reqs.select(
         "cr_id", "u_id", "product_type", "product_size", "color_complexity", "urgency",
         "quantity", "estimated_price", "final_price", "status", "created_at", "shop_name",
@@ -168,7 +169,7 @@ def buyer_request_stats(t: Tables) -> DataFrame:
                     F.coalesce("_a", F.lit(0)).alias("accepted_requests")))
 
 
-def buyer_recent_orders(t: Tables, k: int = 3) -> DataFrame:
+def buyer_recent_orders(t: Tables, k: int = 3, user: int | None = None) -> DataFrame:
     """Each buyer's k latest orders holding an existing product, with one product shown."""
     prods = t.products.select("p_id", "p_name")
     imgs = primary_images(t).select("p_id", "image_url")
@@ -176,7 +177,7 @@ def buyer_recent_orders(t: Tables, k: int = 3) -> DataFrame:
              .groupBy("order_id").agg(F.min_by(F.struct("p_name", "p_id"), "oi_id").alias("_s"))
              .select("order_id", F.col("_s.p_name").alias("product_name"),
                      F.col("_s.p_id").alias("p_id")))
-    orders = t.shop_orders.join(shown, "order_id")
+    orders = only(t.shop_orders, "u_id", user).join(shown, "order_id")
     ranked = top_k(orders, ["u_id"], [F.col("created_at").desc_nulls_last(),
                                       F.col("order_id")], k)
     return ranked.join(imgs, "p_id", "left").select(

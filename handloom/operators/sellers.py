@@ -260,10 +260,10 @@ def seller_recent_lines(t: Tables, k: int = 10) -> DataFrame:
         "created_at", "header_shop", "is_custom")
 
 
-def seller_requests(t: Tables) -> DataFrame:
+def seller_requests(t: Tables, seller: int | None = None) -> DataFrame:
     """Custom requests each seller received, with the buyer's name, newest first."""
     buyers = t.users.select("u_id", F.col("u_name").alias("buyer_name"))
-    reqs = t.custom_requests.join(buyers, "u_id").select(
+    reqs = only(t.custom_requests, "seller_id", seller).join(buyers, "u_id").select(
         "cr_id", "seller_id", "buyer_name", "product_type", "product_size", "color_complexity",
         "personalization_details", "quantity", "estimated_price", "final_price", "status",
         "created_at")
@@ -271,10 +271,11 @@ def seller_requests(t: Tables) -> DataFrame:
                                              F.col("cr_id")])
 
 
-def seller_recent_reviews(t: Tables, k: int = 4) -> DataFrame:
+def seller_recent_reviews(t: Tables, k: int = 4, seller: int | None = None) -> DataFrame:
     """Each seller's k latest reviews with reviewer and product name."""
     users = t.users.select("u_id", F.col("u_name").alias("reviewer_name"))
-    prods = t.products.select("p_id", "seller_id", F.col("p_name").alias("product_name"))
+    prods = only(t.products, "seller_id", seller).select(
+        "p_id", "seller_id", F.col("p_name").alias("product_name"))
     revs = t.reviews.join(users, "u_id").join(prods, "p_id")
     ranked = top_k(revs, ["seller_id"], [F.col("created_at").desc_nulls_last(), F.col("r_id")],
                    k)
