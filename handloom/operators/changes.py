@@ -40,7 +40,7 @@ class Change:
 
 
 def _cmds(t: Tables, kind: str, parsed: DataFrame | None = None) -> DataFrame:
-    return command_table(parsed if parsed is not None else parse_commands(t), kind)
+    return command_table(parsed if parsed is not None else parse_commands(t, kind), kind)
 
 
 def _rejections(df: DataFrame, reason_col) -> DataFrame:

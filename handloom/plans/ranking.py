@@ -6,6 +6,9 @@ holding a third of all lines would make one straggler task hold a third of
 the data.  :func:`rank_within` instead range-partitions on the group *and*
 the sort key, which splits a hot group over many tasks, numbers rows inside
 each task, and adds the count of the group's rows in the tasks before it.
+Partition numbers are only meaningful for one execution of a plan, so the
+positioned rows are written to the checkpoint folder first, and both the rows
+and the counts are read from there.
 
 Top-k lists (``k`` small) use :func:`top_k`: a ``row_number() <= k`` filter
 that Spark plans with a partial per-task group limit before the shuffle, so
@@ -38,9 +41,11 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str =
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + _as_cols(order)
     ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
               else df.repartitionByRange(*sort_cols))
-    positioned = (ranged.sortWithinPartitions(*sort_cols)
-                  .withColumn("_rk_part", F.spark_partition_id())
-                  .withColumn("_rk_pos", F.monotonically_increasing_id()))
+    # Range boundaries and merged partitions differ from one execution to the
+    # next, so one execution is kept and everything below reads it.
+    positioned = cut_lineage(ranged.sortWithinPartitions(*sort_cols)
+                             .withColumn("_rk_part", F.spark_partition_id())
+                             .withColumn("_rk_pos", F.monotonically_increasing_id()))
     # One row per (task, group): where the group starts in the task and how
     # many of its rows the task holds.  Small: at most groups + tasks rows.
     spans = (positioned.groupBy("_rk_part", *keys)

@@ -21,9 +21,15 @@ def distinct_commands(commands: DataFrame) -> DataFrame:
     return commands.dropDuplicates(["seq"])
 
 
-def parse_commands(t: Tables) -> DataFrame:
-    """seq, ts, kind, u_id, parsed (complete JSON object) and its top-level key count."""
-    cmds = distinct_commands(t.commands)
+def parse_commands(t: Tables, kind: str | None = None) -> DataFrame:
+    """seq, ts, kind, u_id, parsed (complete JSON object) and its top-level key count.
+
+    With ``kind`` only that kind is read.  Copies of a command are identical,
+    so filtering before removing them keeps the same commands and lets the
+    filter reach the scan.
+    """
+    log = t.commands if kind is None else t.commands.filter(F.col("kind") == kind)
+    cmds = distinct_commands(log)
     keys = F.json_object_keys("payload")
     return cmds.select("seq", "ts", "kind", "u_id", keys.isNotNull().alias("parsed"),
                        F.size(keys).cast("int").alias("field_count"),
@@ -51,7 +57,7 @@ def command_table(parsed: DataFrame, kind: str) -> DataFrame:
 
 
 def commands_of(t: Tables, kind: str) -> DataFrame:
-    return command_table(parse_commands(t), kind)
+    return command_table(parse_commands(t, kind), kind)
 
 
 def typed_command_tables(t: Tables, parsed: DataFrame | None = None) -> dict[str, DataFrame]:

@@ -31,3 +31,29 @@ def test_top_k(spark):
     got = sorted((tuple(r) for r in top_k(df, ["g"], [F.col("v")], 2).collect()),
                  key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     assert got == [(None, 4, 1), (1, 3, 1), (1, 5, 2), (2, 1, 1)]
+
+
+def test_every_column_of_every_row_survives_partition_merging(spark, tmp_path):
+    """Wide rows over many files, with partition merging on and off, written out and read back."""
+    source = str(tmp_path / "source")
+    spark.range(0, 20000).select(
+        "id", (F.col("id") % 7).alias("g"), F.sha2(F.col("id").cast("string"), 512).alias("wide"),
+        (F.col("id") * 7919 % 20011).alias("v")).repartition(23).write.parquet(source)
+    w = Window.partitionBy("g").orderBy("v")
+    df = spark.read.parquet(source)
+    want = df.withColumn("rank", F.row_number().over(w))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = {key: spark.conf.get(key) for key in (advisory, merging)}
+    try:
+        spark.conf.set(advisory, "64k")
+        for on in ("true", "false"):
+            spark.conf.set(merging, on)
+            out = str(tmp_path / f"ranked-{on}")
+            rank_within(df, ["g"], ["v"]).write.parquet(out)
+            got = spark.read.parquet(out)
+            assert got.count() == 20000
+            assert got.exceptAll(want.select(got.columns)).count() == 0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
