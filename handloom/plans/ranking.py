@@ -30,12 +30,13 @@ def _as_cols(order: Sequence) -> list[Column]:
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, rank_type: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group, following ``order``.
 
     ``order`` must be a total order within a group (end it with a unique
     column) so the numbering is repeatable.  With no keys the whole frame is
-    ranked, still without funnelling it through one task.
+    ranked, still without funnelling it through one task.  ``rank_type`` is
+    ``long`` where a group may pass two billion rows.
     """
     keys = list(keys)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + _as_cols(order)
@@ -59,7 +60,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str =
     cond += [positioned[k].eqNullSafe(spans[f"_rk_key_{i}"]) for i, k in enumerate(keys)]
     joined = positioned.join(spans, cond, "inner")
     ranked = joined.withColumn(
-        name, (F.col("_rk_pos") - F.col("_rk_first") + F.col("_rk_before") + 1).cast("int"))
+        name, (F.col("_rk_pos") - F.col("_rk_first") + F.col("_rk_before") + 1).cast(rank_type))
     return ranked.drop("_rk_part", "_rk_pos", "_rk_part2", "_rk_first", "_rk_before",
                        *[f"_rk_key_{i}" for i in range(len(keys))])
 
