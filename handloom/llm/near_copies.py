@@ -27,7 +27,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.ranking import bounded_broadcast, rank_within
@@ -40,6 +40,8 @@ BITMAP_WORDS = 16
 TILE_SHINGLES = 4_000_000
 LEAST_WEIGHT = 200
 CHUNK_BYTES = 1 << 20
+#: Up to so many ids are sent to the texts; beyond, both are shuffled.
+MOVED_IDS = 500_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
@@ -138,8 +140,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, two digests that are equal for equal sets, and agreement keys."""
+def describe_sets(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, n_shingles, and two digests that are equal for equal sets."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"].to_pylist(), words))
@@ -147,11 +149,28 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                        .view(np.int64) for p in _PLACES[:2]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 *map(pa.array, digests), _lists([agreement_keys(s, percent) for s in sets])],
-                ["doc_id", "n_shingles", "digest_a", "digest_b", "keys"])
+                 *map(pa.array, digests)], ["doc_id", "n_shingles", "digest_a", "digest_b"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, digest_a long, digest_b long, keys array<long>")
+        describe, "doc_id long, n_shingles long, digest_a long, digest_b long")
+
+
+def shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """a and b: each document and the least one that shares an agreement key with it.
+
+    Keys are many and are never written; they are dealt out once.
+    """
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _lists([agreement_keys(s, percent) for s in
+                           shingle_sets(batch["text"].to_pylist(), words)])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], keys], ["doc_id", "keys"])
+
+    keys = docs.select("doc_id", "text").mapInArrow(
+        keys_of, "doc_id long, keys array<long>").select(
+        F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
+    return keys.withColumn("b", F.min("a").over(Window.partitionBy("key"))).filter(
+        "a != b").select("a", "b").distinct()
 
 
 def tile_pairs(clusters: DataFrame, percent: int) -> DataFrame:
@@ -235,7 +254,7 @@ def similar_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int
 
     pairs = tile_pairs(clusters, percent)
     # Few documents have near copies; where their ids are few enough, texts need not move.
-    wanted = bounded_broadcast(pairs.withColumnRenamed("doc_id", "id"))
+    wanted = bounded_broadcast(pairs.withColumnRenamed("doc_id", "id"), MOVED_IDS)
     sets = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id")).select(
         "doc_id", "cluster", "low", "high", "tile", "text").mapInArrow(
         sets_of, "doc_id long, cluster long, low long, high long, tile long, shingles array<long>")
@@ -247,21 +266,15 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
                      percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the least doc_id that links lead to."""
     bound_batches(docs.sparkSession)
-    sets = written(describe_sets(docs, words, percent), "shingle-sets")
+    sets = written(describe_sets(docs, words), "shingle-sets")
     some = sets.filter("n_shingles > 0")
     copies = written(some.groupBy("digest_a", "digest_b").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1")
         .drop("n"), "copies")
     firsts = written(some.select("doc_id", "digest_a", "digest_b").join(
         copies, ["digest_a", "digest_b"]).select("doc_id", "first_id"), "copy-ids")
-    repeated = firsts.filter("doc_id != first_id").select("doc_id")
-    keys = some.join(repeated, "doc_id", "left_anti").select(
-        "doc_id", "n_shingles", F.explode("keys").alias("key"))
-    # Of each key only its least document is needed: the others link to it.
-    least = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top"))
-    shared = least.filter("b < top").select(F.col("key").alias("shared"), "b")
-    meets = keys.join(shared, F.col("key") == F.col("shared")).select(
-        F.col("doc_id").alias("a"), "b").distinct()
+    repeated = bounded_broadcast(firsts.filter("doc_id != first_id").select("doc_id"), MOVED_IDS)
+    meets = shared_keys(docs.join(repeated, "doc_id", "left_anti"), words, percent)
     clusters = connected_components(meets).join(
         sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles")
