@@ -5,8 +5,9 @@ rest, a linear-chain conditional random field labels the sequence of lines as
 content or boilerplate; Viterbi decoding finds the best labelling, and a
 document stays when at least CONTENT_SHARE of its words stand on content lines.
 
-The field is trained on at most TRAINING_DOCUMENTS documents with a known
-quality, whose lines all take the document's label.
+The field is trained on the first TRAINING_LINES lines of at most
+TRAINING_DOCUMENTS documents with a known quality; lines take the document's
+label.  Decoding always reads whole texts.
 
 Defined results: a null or empty text has no words and fails the fixed rules;
 lines end at \\n only; without labelled documents no line is boilerplate; extra
@@ -27,7 +28,8 @@ from .common import bound_batches
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 CONTENT_SHARE = 0.5
-TRAINING_DOCUMENTS = 2000
+TRAINING_DOCUMENTS = 1000
+TRAINING_LINES = 50
 SYMBOLS = "#*$%&|<>"
 FEATURES = ("always", "symbols per word", "upper case", "exclamations per word", "digits",
             "short line", "repeated line", "few distinct words")
@@ -77,7 +79,7 @@ class LineField:
 ALL_CONTENT = LineField(np.outer(np.eye(len(FEATURES))[0], [0.0, 1.0]), np.zeros((2, 2)))
 
 
-def train_field(documents: list[tuple[np.ndarray, int]], steps: int = 150,
+def train_field(documents: list[tuple[np.ndarray, int]], steps: int = 100,
                 rate: float = 0.1) -> LineField:
     """Fit the field to (features of the lines, label) by gradient ascent on its likelihood.
 
@@ -141,7 +143,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame,
 
     def features(batches):
         for frame in batches:
-            rows = [line_features((text or "").split("\n"))[0][:200] for text in frame["text"]]
+            rows = [line_features((text or "").split("\n"))[0][:TRAINING_LINES] for text in frame["text"]]
             yield pd.DataFrame({"quality": frame["quality"], "rows": [r.ravel() for r in rows]})
 
     bound_batches(docs.sparkSession)
