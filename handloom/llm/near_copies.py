@@ -37,8 +37,9 @@ from .components import connected_components
 SHINGLE_WORDS = 5
 PERCENT = 80
 BITMAP_WORDS = 16
-TILE_SHINGLES = 4_000_000
+TILE_SHINGLES = 12_000_000
 LEAST_WEIGHT = 200
+ROUNDS = 3
 CHUNK_BYTES = 1 << 20
 #: Up to so many ids are sent to the texts; beyond, both are shuffled.
 MOVED_IDS = 500_000
@@ -114,8 +115,11 @@ def bands(percent: int) -> list[int]:
 def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted set, of which any linked other set shares at least one.
 
-    Sets meet in the larger one's band.  Where too many parts are empty to
-    count on a shared part with shingles, a key for that case is added.
+    Sets meet in the larger one's band.  There are some parts to spare, so linked
+    sets agree on 1 + spare parts at least.  A set with half that many empty
+    parts has one more key, for the case that they agree on empty parts alone.
+    The last byte of a key tells that half, whether it is such a key, and in
+    which of a set's two bands it is.
     """
     band = int(np.searchsorted(bands(percent), len(shingles), "right")) - 1
     keys = []
@@ -124,13 +128,17 @@ def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         apart = 2 * largest * (100 - percent) // (100 + percent)
         if not apart:
             continue
-        parts = apart + 2 + apart // 32
+        spare = 1 + min(63, apart // 2)
+        parts = apart + 1 + spare
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
         salt = mix(np.array([meeting + 1], np.uint64))
-        keys.append(mix(np.add.reduceat(mix(shingles), first) + part[first] * _PLACES[0] + salt))
-        if parts - len(first) >= parts - apart:
-            keys.append(salt)
+        found = mix(np.add.reduceat(mix(shingles), first) + part[first] * _PLACES[0] + salt)
+        half = (spare + 1) // 2
+        note = np.uint64(half << 2 | meeting & 1)
+        keys.append(found & ~np.uint64(255) | note)
+        if parts - len(first) >= half:
+            keys.append(salt & ~np.uint64(255) | note | np.uint64(2))
     return np.concatenate(keys) if keys else shingles[:0]
 
 
@@ -158,7 +166,10 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
 def shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """a and b: each document and the least one that shares an agreement key with it.
 
-    Keys are many and are never written; they are dealt out once.
+    Keys are many and are dealt out once; only those that documents share are
+    written.  Unrelated documents that quote one passage share a few keys, but
+    linked ones share at least half of the spare number, so documents below that
+    have no partners and leave.  Each round of leaving may unmask others.
     """
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,8 +180,21 @@ def shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     keys = docs.select("doc_id", "text").mapInArrow(
         keys_of, "doc_id long, keys array<long>").select(
         F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
-    return keys.withColumn("b", F.min("a").over(Window.partitionBy("key"))).filter(
-        "a != b").select("a", "b").distinct()
+    same = Window.partitionBy("key")
+
+    def met(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1").drop("n")
+
+    rows = written(met(keys), "shared-keys")
+    for _ in range(ROUNDS):
+        note = F.col("key").bitwiseAND(255)
+        enough = rows.groupBy("a", F.col("key").bitwiseAND(1).alias("side")).agg(
+            F.count(F.lit(1)).alias("n"), F.max(F.shiftright(note, 2)).alias("half"),
+            F.max(note.bitwiseAND(2)).alias("empty")).filter("n >= half or empty > 0").select(
+            F.col("a").alias("stays"), "side")
+        rows = written(met(rows.join(enough, (F.col("a") == F.col("stays")) & (
+            F.col("key").bitwiseAND(1) == F.col("side")), "left_semi")), "shared-keys")
+    return rows.withColumn("b", F.min("a").over(same)).filter("a != b").select("a", "b").distinct()
 
 
 def tile_pairs(clusters: DataFrame, percent: int) -> DataFrame:
