@@ -592,20 +592,19 @@ def merge_guest_carts(t: Tables, guest: DataFrame) -> Change:
     """Add a signed-out visitor's cart (u_id, p_id, quantity, custom_note) at sign-in.
 
     Quantities of the same product are summed into the saved row with the
-    lowest cart_id; a guest note replaces the saved one only when given.
-    New products get new rows.
+    lowest cart_id.  A saved note stays; a row without one takes the guest's,
+    of several the first in alphabetical order.  New products get new rows.
     """
     g = (guest.groupBy("u_id", "p_id")
          .agg(F.sum("quantity").alias("_gq"),
-              F.max_by("custom_note", F.when(F.col("custom_note").isNotNull(), F.lit(1)))
-              .alias("_gn")))
+              F.min("custom_note").alias("_gn")))
     lowest = t.cart.groupBy("u_id", "p_id").agg(F.min("cart_id").alias("cart_id"))
     target = lowest.join(g, ["u_id", "p_id"])
     cart = t.cart.join(target.select("cart_id", "_gq", "_gn"), "cart_id", "left")
     cart = (cart.withColumn("quantity", F.when(F.col("_gq").isNotNull(),
                                                F.coalesce("quantity", F.lit(0)) + F.col("_gq"))
                             .otherwise(F.col("quantity")))
-            .withColumn("custom_note", F.coalesce("_gn", "custom_note")))
+            .withColumn("custom_note", F.coalesce("custom_note", "_gn")))
     fresh = g.join(lowest, ["u_id", "p_id"], "left_anti")
     rank_base = _max_id(t.cart, "cart_id")
     fresh = rank_within(fresh, [], [F.col("u_id").asc_nulls_first(),

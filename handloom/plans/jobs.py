@@ -23,7 +23,7 @@ from ..operators import (
 from ..session import new_run_dir
 from ..sources import commands as cmdlog
 from ..sources.snapshots import persist_table, publish_snapshot
-from ..sources.tables import Tables, load_tables
+from ..sources.tables import Tables, load_tables, table_path
 from ..sources.validate import validate_tables
 from ..streaming.carts import run_live_cart_counts
 from ..streaming.snapshots import run_command_stream, stream_summary
@@ -605,8 +605,14 @@ def apply_command_stream(spark, path):
     return stream_summary(spark, run_command_stream(spark, path))
 
 
-def merge_guest_carts(spark, path, guest):
-    """Merge the given signed-out carts into the saved carts and publish the next cart table."""
+def merge_guest_carts(spark, path):
+    """Merge the carts of visitors who then signed in into the saved carts; publish the next table.
+
+    Rows without an account or without a positive quantity are not merged.
+    """
+    guest = (spark.read.parquet(table_path(path, "guest_cart"))
+             .filter("u_id is not null and p_id is not null and quantity > 0")
+             .select("u_id", "p_id", "quantity", F.lit(None).cast("string").alias("custom_note")))
     return _apply(changes.merge_guest_carts(_t(spark, path), guest), ["cart"],
                   "merge_guest_carts").groupBy("u_id", "p_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("quantity").cast("long").alias("quantity"),

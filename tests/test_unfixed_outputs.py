@@ -87,3 +87,13 @@ def test_lookup_users_by_id_and_email(spark, small):
     by_mail = lookup_users(t, mails, "email").collect()
     assert [r.u_id for r in by_mail if r.key == some[2].u_email] == [some[2].u_id]
     assert all(r.key == r.u_email for r in by_mail)
+
+
+def test_a_saved_note_outlives_a_guest_note(spark):
+    cart = spark.createDataFrame([(1, 7, 5, 2, "saved"), (2, 7, 6, 1, None)],
+                                 "cart_id long, u_id long, p_id long, quantity int, custom_note string")
+    guest = spark.createDataFrame([(7, 5, 1, "guest"), (7, 6, 1, "b"), (7, 6, 1, "a")],
+                                  "u_id long, p_id long, quantity int, custom_note string")
+    merged = merge_guest_carts(bundle_from(spark, {"cart": cart}), guest).tables.cart
+    assert {(r["p_id"], r["quantity"], r["custom_note"]) for r in merged.collect()} == {
+        (5, 3, "saved"), (6, 3, "a")}
