@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,15 @@ FORMAT = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000",
 }
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 
 
+@lru_cache(1)
 def piece_encoder(tokenizer_json: str, cached: int = CACHED_PIECES) -> Callable[[str], array]:
     """A function from a text to its ids.
 
     The tokenizer never joins text across white space, so each piece between
-    ASCII white space is encoded once and remembered, up to ``cached`` pieces.
+    ASCII white space is encoded once and remembered, up to ``cached`` pieces, by all tasks of a worker.
     """
     from tokenizers import Tokenizer
 
