@@ -41,7 +41,8 @@ def piece_encoder(tokenizer_json: str, cached: int = CACHED_PIECES) -> Callable[
     """A function from a text to its ids.
 
     The tokenizer never joins text across white space, so each piece between
-    ASCII white space is encoded once and remembered, up to ``cached`` pieces, by all tasks of a worker.
+    ASCII white space is encoded once and remembered, up to ``cached`` pieces,
+    by all tasks of a worker.
     """
     from tokenizers import Tokenizer
 
@@ -55,7 +56,7 @@ def piece_encoder(tokenizer_json: str, cached: int = CACHED_PIECES) -> Callable[
             if len(known) > cached:
                 known.clear()
                 new = list(set(pieces))
-            coded = tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)
+            coded = tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
             known.update((p, array("i", c.ids)) for p, c in zip(new, coded, strict=True))
         ids = array("i")
         for piece in pieces:
