@@ -4,10 +4,9 @@ Two documents are linked when 100 * |intersection| >= percent * |union| of
 their sets of hashed shingles.  All such links count, however large a group:
 
 1. Equal sets are merged, so exact copies cost one row each.
-2. Sizes are cut into bands so that linked sets lie in one band or two adjacent
-   ones.  Linked sets of a band differ in at most d shingles.  Dealing the hash
-   range into more than d parts leaves a part on which both agree, so the
-   shingles of each part together form a key, and linked sets share a key.
+2. Each set's keys are its rarest shingles, just so many that linked sets must
+   share some.  Passages that many documents quote are common, so they rarely
+   are keys and don't tie unrelated documents together.
 3. Sets connected by keys form clusters.  A cluster, sorted by size, is cut into
    tiles of bounded weight; pairs of tiles whose sizes are compatible are
    compared.  Bit counts of hashed bitmaps bound each overlap from above, and
@@ -40,6 +39,8 @@ BITMAP_WORDS = 16
 TILE_SHINGLES = 12_000_000
 LEAST_WEIGHT = 200
 ROUNDS = 3
+#: So many frequent shingles are known to every task; 16 bytes each.
+COMMON = 1_000_000
 CHUNK_BYTES = 1 << 20
 #: Up to so many ids are sent to the texts; beyond, both are shuffled.
 MOVED_IDS = 500_000
@@ -103,43 +104,26 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
         yield from _shingles_of_chunk(chunk, words)
 
 
-@lru_cache(None)
-def bands(percent: int) -> list[int]:
-    """The least size of each band; a set's partners lie in its own band or the next ones."""
-    edges = [1]
-    while edges[-1] < 1 << 40:
-        edges.append(edges[-1] * 100 // percent + 1)
-    return edges
+def spare_keys(size: int) -> int:
+    """So many keys do linked sets share at least, when ``size`` is the smaller one's."""
+    return 1 + size // 10
 
 
-def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set, of which any linked other set shares at least one.
+def agreement_keys(shingles: np.ndarray, percent: int, common: np.ndarray,
+                   counts: np.ndarray) -> np.ndarray:
+    """The set's first shingles in an order that is the same for all sets, rare ones first.
 
-    Sets meet in the larger one's band.  There are some parts to spare, so linked
-    sets agree on 1 + spare parts at least.  A set with half that many empty
-    parts has one more key, for the case that they agree on empty parts alone.
-    The last byte of a key tells that half, whether it is such a key, and in
-    which of a set's two bands it is.
+    Linked sets share at least ``percent`` of the larger one.  So few others can
+    stand before their first shared shingles that these are within both sets' keys.
+    ``common`` lists frequent shingles in ascending order, ``counts`` how often they occur.
     """
-    band = int(np.searchsorted(bands(percent), len(shingles), "right")) - 1
-    keys = []
-    for meeting in (band, band + 1) if len(shingles) else ():
-        largest = bands(percent)[meeting + 1] - 1
-        apart = 2 * largest * (100 - percent) // (100 + percent)
-        if not apart:
-            continue
-        spare = 1 + min(63, apart // 2)
-        parts = apart + 1 + spare
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
-        salt = mix(np.array([meeting + 1], np.uint64))
-        found = mix(np.add.reduceat(mix(shingles), first) + part[first] * _PLACES[0] + salt)
-        half = (spare + 1) // 2
-        note = np.uint64(half << 2 | meeting & 1)
-        keys.append(found & ~np.uint64(255) | note)
-        if parts - len(first) >= half:
-            keys.append(salt & ~np.uint64(255) | note | np.uint64(2))
-    return np.concatenate(keys) if keys else shingles[:0]
+    size = len(shingles)
+    n = min(size, size + size * -percent // 100 + spare_keys(size))
+    if not len(common) or not size:
+        return shingles[:n]
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    often = np.where(common[at] == shingles, counts[at], 0)
+    return shingles[np.argsort(often, kind="stable")[:n]]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -163,38 +147,60 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, digest_a long, digest_b long")
 
 
+def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent shingles in ascending order, and their counts.
+
+    Shingles count where a batch of documents repeats them, and the COMMON most
+    frequent are listed.  They only set the order of keys: any list gives the same links.
+    """
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"].to_pylist(), words))
+            found, times = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[times > 1].view(np.int64)),
+                                              pa.array(times[times > 1])], ["shingle", "n"])
+
+    rows = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(
+        F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
+    common = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(common)
+    return common[order], rows["n"].to_numpy(np.int64)[order]
+
+
 def shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """a and b: each document and the least one that shares an agreement key with it.
 
-    Keys are many and are dealt out once; only those that documents share are
-    written.  Unrelated documents that quote one passage share a few keys, but
-    linked ones share at least half of the spare number, so documents below that
-    have no partners and leave.  Each round of leaving may unmask others.
+    Unrelated documents that quote one passage may share a few keys, but linked
+    ones share more, so documents below that have no partners and leave.  Each
+    round of leaving may unmask others.
     """
+    spark = docs.sparkSession
+    order = spark.sparkContext.broadcast(common_shingles(docs, words))
+
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = _lists([agreement_keys(s, percent) for s in
-                           shingle_sets(batch["text"].to_pylist(), words)])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], keys], ["doc_id", "keys"])
+            sets = list(shingle_sets(batch["text"].to_pylist(), words))
+            least = [spare_keys(-(len(s) * -percent // 100)) for s in sets]
+            keys = _lists([agreement_keys(s, percent, *order.value) for s in sets])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(least, pa.int32()), keys],
+                                             ["a", "least", "keys"])
 
-    keys = docs.select("doc_id", "text").mapInArrow(
-        keys_of, "doc_id long, keys array<long>").select(
-        F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
-    same = Window.partitionBy("key")
+    rows = written(docs.select("doc_id", "text").mapInArrow(
+        keys_of, "a long, least int, keys array<long>"), "keys").select(
+        "a", "least", F.explode("keys").alias("key"))
 
     def met(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("n", F.count(F.lit(1)).over(same)).filter("n > 1").drop("n")
+        shared = written(rows.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last"))
+                         .filter("b < last").select(F.col("key").alias("met"), "b"), "met-keys")
+        return written(rows.join(shared, F.col("key") == F.col("met")).select(
+            "a", "least", "key", "b"), "shared-keys")
 
-    rows = written(met(keys), "shared-keys")
+    rows = met(rows)
     for _ in range(ROUNDS):
-        note = F.col("key").bitwiseAND(255)
-        enough = rows.groupBy("a", F.col("key").bitwiseAND(1).alias("side")).agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.shiftright(note, 2)).alias("half"),
-            F.max(note.bitwiseAND(2)).alias("empty")).filter("n >= half or empty > 0").select(
-            F.col("a").alias("stays"), "side")
-        rows = written(met(rows.join(enough, (F.col("a") == F.col("stays")) & (
-            F.col("key").bitwiseAND(1) == F.col("side")), "left_semi")), "shared-keys")
-    return rows.withColumn("b", F.min("a").over(same)).filter("a != b").select("a", "b").distinct()
+        enough = rows.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.first("least").alias(
+            "wanted")).filter("n >= wanted").select(F.col("a").alias("stays"))
+        rows = met(rows.join(enough, F.col("a") == F.col("stays"), "left_semi").drop("b"))
+    return rows.filter("a != b").select("a", "b").distinct()
 
 
 def tile_pairs(clusters: DataFrame, percent: int) -> DataFrame:
