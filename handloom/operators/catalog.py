@@ -89,7 +89,7 @@ def _filtered_products(t: Tables, q, category, min_price, max_price) -> DataFram
 
 
 def _cards_for(t: Tables, prods: DataFrame) -> DataFrame:
-    return product_cards(t).join(prods.select("p_id"), "p_id", "left_semi")
+    return product_cards(t.replace(products=prods))
 
 
 def search_catalog(t: Tables, q: str | None = None, category: int | None = None,

@@ -28,7 +28,6 @@ from ..sources.commands import command_table, parse_commands
 from ..sources.schemas import ALL_TABLES, MONEY
 from ..sources.tables import Tables
 
-IMAGE_STRIDE = 1000
 UPLOAD_PREFIX = "static/uploads/products/"
 
 
@@ -56,6 +55,15 @@ def _with_role(t: Tables, cmds: DataFrame) -> DataFrame:
     return cmds.join(roles, "u_id", "left")
 
 
+def new_image_rows(t: Tables, files: DataFrame) -> DataFrame:
+    """Image rows of uploads (seq, p_id, pos, name), numbered after the stored ones in that order."""
+    ranked = rank_within(files, [], ["seq", "p_id", "pos"], "_n", rank_type="long")
+    return ranked.crossJoin(_max_id(t.product_images, "img_id")).select(
+        (F.col("_max_id") + F.col("_n")).alias("img_id"), "p_id",
+        F.concat(F.lit(UPLOAD_PREFIX), F.col("p_id").cast("string"), F.lit("_"),
+                 F.col("name")).alias("image_url"))
+
+
 def _max_id(df: DataFrame, key: str) -> DataFrame:
     """One-row frame with the table's highest id (0 when empty)."""
     return df.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max_id"))
@@ -290,12 +298,7 @@ def add_products(t: Tables, parsed: DataFrame | None = None) -> Change:
                     _id("c_id").alias("c_id"), "p_occasion", F.lit("Pending").alias("p_status"),
                     F.col("ts").alias("created_at"), files.alias("_files"))
     products = t.products.unionByName(_conform(new, "products"))
-    imgs = (new.select("seq", "p_id", F.posexplode("_files").alias("pos", "name"))
-            .crossJoin(_max_id(t.product_images, "img_id"))
-            .select((F.col("_max_id") + F.col("seq") * IMAGE_STRIDE + F.col("pos"))
-                    .alias("img_id"), "p_id",
-                    F.concat(F.lit(UPLOAD_PREFIX), F.col("p_id").cast("string"), F.lit("_"),
-                             F.col("name")).alias("image_url")))
+    imgs = new_image_rows(t, new.select("seq", "p_id", F.posexplode("_files").alias("pos", "name")))
     images = t.product_images.unionByName(imgs)
     report = new.select("seq", "p_id", "seller_id", "p_name", "p_description", "p_price",
                         "p_stock", "c_id", "p_occasion", "p_status", "created_at",
@@ -343,13 +346,8 @@ def replace_images(t: Tables, parsed: DataFrame | None = None) -> Change:
     ok = c.filter(F.col("_owns")).withColumn("_files", files).filter(F.size("_files") > 0)
     latest = ok.groupBy(F.col("_pid").alias("p_id")).agg(
         F.max_by(F.struct("seq", "_files"), "seq").alias("_l"))
-    new = (latest.select("p_id", F.col("_l.seq").alias("seq"),
-                         F.posexplode("_l._files").alias("pos", "name"))
-           .crossJoin(_max_id(t.product_images, "img_id"))
-           .select((F.col("_max_id") + F.col("seq") * IMAGE_STRIDE + F.col("pos"))
-                   .alias("img_id"), "p_id",
-                   F.concat(F.lit(UPLOAD_PREFIX), F.col("p_id").cast("string"), F.lit("_"),
-                            F.col("name")).alias("image_url")))
+    new = new_image_rows(t, latest.select("p_id", F.col("_l.seq").alias("seq"),
+                                          F.posexplode("_l._files").alias("pos", "name")))
     kept = t.product_images.join(latest.select("p_id"), "p_id", "left_anti")
     images = kept.unionByName(new)
     report = rank_within(images, ["p_id"], [F.col("img_id")], "position").select(

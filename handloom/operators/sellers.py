@@ -9,7 +9,7 @@ counted unless its status is NULL or exactly ``cancelled`` (an admin's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
@@ -405,3 +405,58 @@ def coupon_usage(t: Tables) -> DataFrame:
         F.coalesce("orders", F.lit(0)).alias("orders"),
         F.coalesce("discount", F.lit(0)).cast("decimal(38,4)").alias("discount_total"),
         F.coalesce("paid", F.lit(0)).cast("decimal(38,4)").alias("paid_total"))
+
+
+def _share_of(amount: str, part: str, whole: str) -> Column:
+    """``amount`` * ``part`` / ``whole`` to 4 decimals, half away from zero; 0 if ``whole`` is 0.
+
+    Whole numbers (1/10000 and paise) keep the rounding exact.
+    """
+    units = (F.coalesce(amount, F.lit(0)) * 10000).cast("decimal(20,0)")
+    product = units * (F.col(part) * 100).cast("decimal(18,0)")
+    total = (F.col(whole) * 100).cast("decimal(18,0)")
+    rounded = F.call_function("div", F.abs(product) * 2 + F.abs(total), F.abs(total) * 2)
+    value = F.when(F.signum(product) * F.signum(total) < 0, -rounded).otherwise(rounded)
+    return F.when(total == 0, F.lit(0)).otherwise(value).cast("decimal(24,0)") / 10000
+
+
+def _order_amounts(t: Tables) -> DataFrame:
+    """What each seller's lines, catalog and custom, are worth in each order."""
+    return attributed_lines(t).groupBy(
+        "order_id", F.coalesce("product_seller", "request_seller").alias("seller_id")).agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
+
+
+def seller_payout_history(t: Tables) -> DataFrame:
+    """Per seller and month, the payout after commission and coupons, against what buyers paid.
+
+    An order's discount and total are shared out by the worth of each seller's
+    lines.  ``difference`` is 0, rounding aside, unless a stored total is wrong.
+    """
+    amounts = _order_amounts(t)
+    whole = amounts.groupBy("order_id").agg(F.sum("amount").alias("whole"))
+    orders = t.shop_orders.filter(counted_status()).select(
+        "order_id", month_of("created_at").alias("month"), "discount_amount", "total_amount")
+    sums = orders.join(amounts, "order_id").join(whole, "order_id").groupBy(
+        "seller_id", "month").agg(
+        F.sum("amount").cast("decimal(38,2)").alias("gross_revenue"),
+        F.sum(_share_of("discount_amount", "amount", "whole")).cast("decimal(38,4)")
+        .alias("coupon_charge"),
+        F.sum(_share_of("total_amount", "amount", "whole")).cast("decimal(38,4)")
+        .alias("buyers_paid"))
+    commission = (F.col("gross_revenue") * F.lit(COMMISSION).cast("decimal(2,2)")).cast(
+        "decimal(38,4)")
+    paid_out = sums.withColumn("commission", commission).withColumn("payout", (
+        F.col("gross_revenue") - F.col("commission") - F.col("coupon_charge")).cast("decimal(38,4)"))
+    return paid_out.select(
+        "seller_id", "month", "gross_revenue", "commission", "coupon_charge", "payout",
+        "buyers_paid", (F.col("buyers_paid") - F.col("payout") - F.col("commission"))
+        .cast("decimal(38,4)").alias("difference"))
+
+
+def unshared_orders(t: Tables) -> DataFrame:
+    """Counted orders that no seller has a share of: without lines, or with lines worth 0."""
+    worth = _order_amounts(t).groupBy("order_id").agg(F.sum("amount").alias("whole"))
+    return t.shop_orders.filter(counted_status()).join(
+        worth.filter("whole != 0"), "order_id", "left_anti").select(
+        "order_id", "total_amount", "discount_amount")

@@ -629,3 +629,10 @@ def category_sales(spark, path):
 def coupon_usage(spark, path):
     """Per coupon code named on orders: orders, discount granted and amount paid."""
     return sellers.coupon_usage(_t(spark, path))
+
+
+def seller_payout_history(spark, path):
+    """Write the payout history and the orders that can't be shared out; return the history."""
+    t = _t(spark, path)
+    persist_table(sellers.unshared_orders(t), "unshared_orders")
+    return persist_table(sellers.seller_payout_history(t), "seller_payout_history")
