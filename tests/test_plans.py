@@ -7,8 +7,9 @@ aggregates (headline counts, the highest id of a table).
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from handloom.operators import sellers
+from handloom.operators import catalog, sellers
 from handloom.plans import jobs
 from handloom.sources.tables import load_tables
 
@@ -52,10 +53,13 @@ def _scan_lines(df):
     return [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
 
 
-def test_filters_and_columns_reach_the_scan(spark, small):
+def test_filters_and_columns_reach_the_scan(spark, small, monkeypatch):
+    # ranking writes its input, which hides the scans, so the plan of that input is inspected
+    monkeypatch.setattr(catalog, "rank_within", lambda df, *_: df.withColumn("rank", F.lit(1)))
     df = jobs.search_catalog(spark, small)
-    scans = [s for s in _scan_lines(df) if "products.parquet" in s and "p_price" in s]
-    assert any("PushedFilters: [IsNotNull(p_price), GreaterThanOrEqual(p_price" in s for s in scans)
+    scans = [s for s in _scan_lines(df) if "products.parquet" in s]
+    assert len(scans) == 1
+    assert all("PushedFilters: [IsNotNull(p_price), GreaterThanOrEqual(p_price" in s for s in scans)
     # the flagship job writes its table, so its operator's plan is inspected instead
     plan = sellers.monthly_earnings(load_tables(spark, small))
     orders = [s for s in _scan_lines(plan) if "shop_orders.parquet" in s]
