@@ -13,7 +13,7 @@ from handloom.llm.byte_pairs import encode_texts, load_ranks
 from handloom.llm.common import written
 from handloom.llm.jobs import BYTE_RANKS, vocabulary
 from handloom.llm.line_quality import fit_line_field, keep_content
-from handloom.llm.mixing import in_mixed_order
+from handloom.llm.mixing import in_mixed_order, with_place
 from handloom.llm.near_copies import keep_one_of_each_group
 from handloom.llm.personal_data import mask_personal_data
 
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id and token ids, in the order of the mix."""
-    return encode_texts(docs, load_ranks(vocabulary(BYTE_RANKS)))
+    """doc_id, place in the mix (from 0) and token ids; ``docs`` is the mix as written."""
+    return encode_texts(with_place(docs), load_ranks(vocabulary(BYTE_RANKS)), keep=("place",))
 
 
 STAGES = [

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from .common import bound_batches, written
 
@@ -141,11 +142,13 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], limit: int = TABLE_WORDS) -> DataFrame:
-    """doc_id and ids of every whole text."""
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], limit: int = TABLE_WORDS,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns ``keep``, and ids of every whole text."""
     spark = docs.sparkSession
     bound_batches(spark)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    names = ["doc_id", *keep]
+    texts = docs.select(*names, F.coalesce("text", F.lit("")).alias("text"))
     table = encode_words(frequent_words(texts, limit), ranks).toArrow()
     shared = spark.sparkContext.broadcast((table, ranks))
 
@@ -158,9 +161,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], limit: int = TABLE_WO
                 ends.append(len(flat))
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                            pa.array(np.frombuffer(flat, np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), ids], [*names, "ids"])
 
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = texts.select(*names).schema.add("ids", ArrayType(IntegerType()))
+    return texts.mapInArrow(encode, schema)
 
 
 def word_encoder(table: pa.Table, ranks: dict[bytes, int]) -> Callable[[str, array], None]:

@@ -142,6 +142,26 @@ def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
             .orderBy("_mix_order", "doc_id").drop("_mix_id", "_mix_order"))
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """``docs``, read from the files of a written mix, with each row's ``place`` in it (from 0).
+
+    Spark reads large files first, so the order of the rows is lost on reading.  It
+    follows from the number of the task that wrote a file, that of the file within
+    the task, and the row's position in the file.
+    """
+    file = F.col("_metadata.file_name")
+    number = [F.regexp_extract(file, r"^part-(\d+).*-c(\d+)", i).cast("long") for i in (1, 2)]
+    counts = docs.groupBy(F.struct(*number).alias("number"), file.alias("_file")).count()
+    starts, start = [], 0
+    for row in sorted(counts.collect(), key=lambda r: r["number"]):
+        starts.append((row["_file"], start))
+        start += row["count"]
+    table = docs.sparkSession.createDataFrame(starts, "_file string, _start long")
+    rows = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return rows.join(F.broadcast(table), "_file").withColumn(
+        "place", F.col("_start") + F.col("_row")).drop("_file", "_start", "_row")
+
+
 def mix_report(docs: DataFrame) -> DataFrame:
     """The whole mix in its order, with each document's block, slot and target weight."""
     return mix_sources(docs).orderBy("slot", "bucket", "place", "doc_id").drop("bucket", "place")
