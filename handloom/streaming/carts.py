@@ -1,141 +1,47 @@
 """Live cart badges: each buyer's cart size as cart commands stream in.
 
-The cart commands of the request log are read as a stream together with the
-saved cart table (its rows enter as the state's starting point, ordered
-before every command).  Per buyer, ``applyInPandasWithState`` keeps the
-buyer's cart (rows per product, in cart_id order) and the highest seq
-applied; each micro-batch's commands are applied in seq order by the rules
-of the batch cart job, redelivered copies and already-applied seqs are
-skipped, and the buyer's new unit count is emitted (update mode).  Carts
-never expire, so there is no timeout; the state holds one cart per buyer.
-A micro-batch bounds the work of one buyer's group in a trigger.
+``foreachBatch`` applies the cart commands of each micro-batch to the newest
+cart table with the batch cart job, publishes the next one and appends the new
+unit counts of the buyers who sent commands.  The job works on (buyer, product)
+slots and sums, so the commands of a busy buyer are spread over many tasks.
+
+A buyer's highest seq applied is kept beside the cart; redelivered copies and
+commands at or below it are skipped.  A restart continues from the newest
+published cart, whose marker names its micro-batch.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..operators.carts import apply_cart_commands
 from ..session import new_run_dir
-from ..sources.schemas import CART, COMMANDS
-from ..sources.tables import stream_path
+from ..sources.schemas import COMMANDS
+from ..sources.snapshots import (persist_table, publish_snapshot, published_versions,
+                                 read_snapshot, snapshot_meta)
+from ..sources.tables import load_tables, stream_path
 
 CART_KINDS = ["cart_add", "cart_set", "cart_remove", "cart_clear"]
-_INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
-
-EVENT_SCHEMA = ("u_id long, seq long, ord long, kind string, parsed boolean, p_id string, "
-                "quantity string, note string")
-OUTPUT_SCHEMA = "u_id long, units long, last_seq long"
-STATE_SCHEMA = "last_seq long, cart string"
-
-
-def cart_events(commands: DataFrame, cart: DataFrame) -> DataFrame:
-    """Cart commands and saved cart rows as one event stream (or batch) per buyer."""
-    body = F.from_json("payload", "p_id string, quantity string, note string")
-    cmds = (commands.filter(F.col("kind").isin(CART_KINDS))
-            .select("u_id", "seq", F.col("seq").alias("ord"), "kind",
-                    F.json_object_keys("payload").isNotNull().alias("parsed"),
-                    body.alias("_b"))
-            .select("u_id", "seq", "ord", "kind", "parsed", F.col("_b.p_id").alias("p_id"),
-                    F.col("_b.quantity").alias("quantity"), F.col("_b.note").alias("note")))
-    stored = cart.select("u_id", F.lit(-1).cast("long").alias("seq"),
-                         F.col("cart_id").alias("ord"), F.lit("stored").alias("kind"),
-                         F.lit(True).alias("parsed"), F.col("p_id").cast("string"),
-                         F.col("quantity").cast("string"), F.col("custom_note").alias("note"))
-    return cmds.unionByName(stored)
-
-
-def _as_int(text) -> int | None:
-    if text is None or (isinstance(text, float) and pd.isna(text)):
-        return None
-    text = str(text)
-    return int(text.strip()) if _INT.match(text) else None
-
-
-def apply_events(cart: dict, last_seq: int, events: pd.DataFrame) -> tuple[dict, int]:
-    """Apply one buyer's events in (seq, ord) order to ``cart``: p_id -> [[cart_id, qty, note]]."""
-    events = events.sort_values(["seq", "ord"])
-    next_id = max([r[0] for rows in cart.values() for r in rows], default=0)
-    batch_last = last_seq
-    for ev in events.itertuples(index=False):
-        seq = int(ev.seq)
-        if seq <= last_seq or (seq == batch_last and ev.kind != "stored"):
-            continue
-        batch_last = max(batch_last, seq)
-        if not ev.parsed:
-            continue
-        if ev.kind == "stored":
-            key = "null" if ev.p_id is None or pd.isna(ev.p_id) else str(int(float(ev.p_id)))
-            qty = None if ev.quantity is None or pd.isna(ev.quantity) else int(ev.quantity)
-            note = None if ev.note is None or (isinstance(ev.note, float)) else ev.note
-            cart.setdefault(key, []).append([int(ev.ord), qty, note])
-            cart[key].sort(key=lambda r: r[0])
-            next_id = max(next_id, int(ev.ord))
-            continue
-        if ev.kind == "cart_clear":
-            cart.clear()
-            continue
-        p = _as_int(ev.p_id)
-        if p is None:
-            continue
-        key = str(p)
-        if ev.kind == "cart_remove":
-            cart.pop(key, None)
-        elif ev.kind == "cart_add":
-            q = 1 if ev.quantity is None or (isinstance(ev.quantity, float)
-                                             and pd.isna(ev.quantity)) else _as_int(ev.quantity)
-            if q is None:
-                continue
-            note = None if ev.note is None or isinstance(ev.note, float) else ev.note
-            rows = cart.get(key)
-            if rows:
-                low = rows[0]
-                low[1] = None if low[1] is None else low[1] + q
-                low[2] = note
-            else:
-                next_id = max(next_id, seq)
-                cart[key] = [[seq, q, note]]
-        elif ev.kind == "cart_set":
-            q = _as_int(ev.quantity)
-            if q is None:
-                continue
-            if q < 1:
-                cart.pop(key, None)
-            elif key in cart:
-                for r in cart[key]:
-                    r[1] = q
-    return cart, batch_last
-
-
-def _units(cart: dict) -> int:
-    return int(sum(r[1] for rows in cart.values() for r in rows if r[1] is not None))
-
-
-def _update_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-    (u_id,) = key
-    if state.exists:
-        last_seq, blob = state.get
-        cart = json.loads(blob)
-    else:
-        last_seq, cart = -2, {}
-    events = pd.concat(list(pdfs), ignore_index=True)
-    cart, last_seq = apply_events(cart, int(last_seq), events)
-    state.update((int(last_seq), json.dumps(cart)))
-    yield pd.DataFrame({"u_id": [u_id], "units": [_units(cart)], "last_seq": [last_seq]})
-
-
-def live_cart_stream(events: DataFrame) -> DataFrame:
-    """The stateful per-buyer cart-size stream (update mode)."""
-    return (events.filter(F.col("u_id").isNotNull()).groupBy("u_id")
-            .applyInPandasWithState(_update_state, OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
+SEQS = "u_id long, last_seq long"
+
+
+def new_commands(commands: DataFrame, seqs: DataFrame) -> DataFrame:
+    """Cart commands above their buyer's last applied seq, one copy each."""
+    known = seqs.select(F.col("u_id").alias("_u"), "last_seq")
+    rows = commands.filter(F.col("kind").isin(CART_KINDS) & F.col("u_id").isNotNull())
+    return (rows.dropDuplicates(["seq"]).join(known, F.col("u_id") == F.col("_u"), "left")
+            .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+            .drop("_u", "last_seq"))
+
+
+def units_of(buyers: DataFrame, cart: DataFrame) -> DataFrame:
+    """u_id, units in the cart (0 when it is empty) and last_seq of ``buyers``."""
+    units = cart.groupBy("u_id").agg(F.sum("quantity").alias("units"))
+    return buyers.join(units, "u_id", "left").select(
+        "u_id", F.coalesce("units", F.lit(0)).cast("long").alias("units"), "last_seq")
 
 
 def run_live_cart_counts(spark: SparkSession, source: str, out: str | None = None,
@@ -146,20 +52,47 @@ def run_live_cart_counts(spark: SparkSession, source: str, out: str | None = Non
     current count of a buyer is the one of its latest batch.
     """
     out = out or new_run_dir(spark, "live_cart_counts")
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    commands = reader.schema(COMMANDS).parquet(stream_path(source, "commands"))
-    cart = spark.readStream.schema(CART).parquet(stream_path(source, "cart"))
-    counts = live_cart_stream(cart_events(commands, cart))
+    store = f"{out}/carts"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def publish(t, buyers: DataFrame, seqs: DataFrame, batch_id: int) -> None:
         # one folder per batch and attempt: a retried batch adds an identical copy
         # beside the first instead of rewriting it
-        batch.write.mode("errorifexists").parquet(
-            f"{out}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        attempt = uuid.uuid4().hex[:12]
+        seqs_path = f"{out}/seqs/{batch_id}-{attempt}"
+        seqs.write.mode("errorifexists").parquet(seqs_path)
+        units_of(buyers, t.cart).write.mode("errorifexists").parquet(
+            f"{out}/updates/batch_id={batch_id}/attempt={attempt}")
+        publish_snapshot(t, store=store, version=f"v{batch_id + 1:015d}-{attempt}",
+                         tables=["cart"], meta={"batch_id": batch_id, "seqs": seqs_path})
+
+    if not published_versions(spark, store):
+        start = load_tables(spark, source)
+        buyers = start.cart.filter(F.col("u_id").isNotNull()).select(
+            "u_id", F.lit(-1).cast("long").alias("last_seq")).distinct()
+        publish(start, buyers, spark.createDataFrame([], SEQS), -1)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        version = published_versions(spark, store)[-1]
+        meta = snapshot_meta(spark, store, version)
+        if meta["batch_id"] >= batch_id:
+            return  # this micro-batch was published before a restart
+        staged = f"{out}/staging/{batch_id}-{uuid.uuid4().hex[:12]}"
+        batch.filter(F.col("kind").isin(CART_KINDS)).write.parquet(f"{staged}/read")
+        seqs = spark.read.schema(SEQS).parquet(meta["seqs"])
+        commands = persist_table(new_commands(spark.read.schema(COMMANDS).parquet(
+            f"{staged}/read"), seqs), "", f"{staged}/commands")
+        buyers = commands.groupBy("u_id").agg(F.max("seq").alias("last_seq"))
+        change = apply_cart_commands(read_snapshot(spark, store, version).replace(
+            commands=commands))
+        cart = persist_table(change.tables.cart, "", f"{staged}/cart")
+        publish(change.tables.replace(cart=cart), buyers, seqs.unionByName(buyers).groupBy(
+            "u_id").agg(F.max("last_seq").alias("last_seq")), batch_id)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(sink)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.schema(COMMANDS).parquet(stream_path(source, "commands"))
+    query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

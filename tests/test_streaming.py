@@ -23,6 +23,22 @@ def test_live_cart_counts_equal_batch_and_survive_restart(spark, small):
     assert again.exceptAll(current_counts(spark, f"{out}/run")).count() == 0
 
 
+def test_live_carts_of_a_split_log_need_no_task_per_buyer(spark, small, tmp_path):
+    t = load_tables(spark, small)
+    t.cart.write.parquet(f"{tmp_path}/log/cart.parquet")
+    # Two files by buyer, so their seqs interleave; a third delivers some commands again.
+    log = t.commands.filter(F.col("kind").startswith("cart_"))
+    for part in (log.filter("u_id % 2 = 0"), log.filter("u_id % 2 = 1"), log.filter("seq % 3 = 0")):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/log/commands.parquet")
+    out, live = run_live_cart_counts(spark, f"{tmp_path}/log", f"{tmp_path}/run", 1)
+    batch = (apply_cart_commands(t).tables.cart.filter("u_id is not null")
+             .groupBy("u_id").agg(F.sum("quantity").alias("units")))
+    assert live.filter("units != 0").exceptAll(batch.filter("units != 0")).count() == 0
+    assert live.filter("units != 0").count() == batch.filter("units != 0").count()
+    # A state store would hold, and replay, each buyer's commands as one group.
+    assert not (tmp_path / "run/checkpoint/state").exists()
+
+
 def test_command_stream_publishes_versions_and_restarts(spark, small):
     out = tempfile.mkdtemp(prefix="cmd-stream-")
     run_command_stream(spark, small, out=f"{out}/run")
