@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import struct
 import zlib
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from handloom.llm.byte_pairs import encode_words, load_ranks, merge_bytes, token_digests
-from handloom.llm.fingerprints import fingerprint_texts, near_fingerprints
+from handloom.llm.fingerprints import RADIUS, fingerprint_texts, near_fingerprints
 from handloom.llm.token_files import read_tokens, token_checksums, token_starts, write_tokens
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -63,10 +64,32 @@ def test_fingerprints_and_their_search(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bits = {r["doc_id"]: r["bits"] for r in fingerprint_texts(rows).collect()}
     assert bits[0] == bits[1] == 0 and bits[3] == bits[4] and len(set(bits.values())) == 12
-    # Every pair within three bits of each other is found, and no other.
-    flips = [0, 1, 7, 0x8000000000000001, 0xFFFF, 0x0101010000000000, -1]
+    # Every pair within the radius is found, and no other.
+    flips = [0, 1, 7, 0x8000000000000001, 0xFFFF, 0x0101010000000000, 0x0007000700070003, -1]
     values = [v - (1 << 64) if v >> 63 == 1 else v for v in flips]
     df = spark.createDataFrame([(v,) for v in values], "bits long")
-    near = {(r["query"], r["found"]) for r in near_fingerprints(df, df).collect()}
-    assert near == {(a, b) for a in values for b in values
-                    if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
+    for radius in (3, RADIUS):
+        near = {(r["query"], r["found"]) for r in near_fingerprints(df, df, radius).collect()}
+        assert near == {(a, b) for a in values for b in values
+                        if ((a ^ b) & (1 << 64) - 1).bit_count() <= radius}
+
+
+def test_near_copies_have_close_fingerprints(spark):
+    # Made-up texts of random words; each has a copy with some of its words replaced.
+    rng, texts = random.Random(5), []
+    for _ in range(60):
+        words = [f"w{rng.randrange(3000)}" for _ in range(300)]
+        copy = list(words)
+        for at in rng.sample(range(300), 6):
+            copy[at] = "new"
+        texts += [words, copy]
+    shingles = [{tuple(w[i:i + 5]) for i in range(296)} for w in texts]
+    alike = {(i, i + 1) for i in range(0, 120, 2)
+             if len(shingles[i] & shingles[i + 1]) >= 0.8 * len(shingles[i] | shingles[i + 1])}
+    prints = fingerprint_texts(spark.createDataFrame(
+        [(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")).cache()
+    bits = {r["doc_id"]: r["bits"] for r in prints.collect()}
+    near = {(r["query"], r["found"]) for r in near_fingerprints(prints, prints).collect()}
+    assert near == {(a, b) for a in bits.values() for b in bits.values()
+                    if ((a ^ b) & (1 << 64) - 1).bit_count() <= RADIUS}
+    assert len(alike) > 20 and all((bits[i], bits[j]) in near for i, j in alike)
