@@ -86,7 +86,7 @@ BASE_KINDS = (
 ADDED_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
          passes_mod_97, score=0.7, context="iban|account|bank"),
-    Kind("secret", r"(?<![0-9A-Za-z])[0-9a-f]{32,64}+(?![0-9A-Za-z])", lambda m: F.lit(True),
+    Kind("secret", r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}+(?![0-9A-Za-z])", lambda m: F.lit(True),
          score=0.3, context="token|secret|password|api.?key"),
 )
 ALL_KINDS = BASE_KINDS + ADDED_KINDS

@@ -54,10 +54,11 @@ def test_context_and_checksums_decide_added_kinds(spark):
     token = "0123456789abcdef" * 2
     docs = spark.createDataFrame([
         (1, "IBAN GB82 WEST 1234 5698 7654 32."), (2, "IBAN GB83 WEST 1234 5698 7654 32."),
-        (3, f"token = {token}"), (4, f"checksum {token}")], "doc_id long, text string")
+        (3, f"token = {token}"), (4, f"checksum {token}"),
+        (5, f'TOKEN = "{token.upper()}"')], "doc_id long, text string")
     found = {r["doc_id"]: [s["kind"] for s in r["spans"]]
              for r in find_personal_data(docs).collect()}
-    assert found == {1: ["iban"], 2: [], 3: ["secret"], 4: []}
+    assert found == {1: ["iban"], 2: [], 3: ["secret"], 4: [], 5: ["secret"]}
 
 
 def test_masked_texts_hold_no_base_spans(spark):
