@@ -87,16 +87,19 @@ def cycle_schedule(quotas: DataFrame) -> DataFrame:
 
 
 def source_blocks(docs: DataFrame, block_chars: int) -> DataFrame:
-    """doc_id, source, size, place (order within the source) and block (from 0).
+    """doc_id, source, size, place (order within the source), block (from 0) and any ``_row``.
 
     A source is split over about the square root of its documents' number of
     buckets by a hash of doc_id; running sums within buckets and over bucket
     totals give each document its offset, so a large source is no single task.
     """
+    carried = [c for c in docs.columns if c == "_row"]
+    # Rows without an id are dealt by their text.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     rows = docs.select(
-        "doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"),
+        "doc_id", *carried, F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id").alias("place"))
+        F.xxhash64(key).alias("place"))
     buckets = max(1, int(docs.count() ** 0.5))
     rows = rows.withColumn("bucket", F.pmod("place", F.lit(buckets)))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(
@@ -108,7 +111,7 @@ def source_blocks(docs: DataFrame, block_chars: int) -> DataFrame:
     placed = rows.withColumn("upto", F.sum("size").over(inside)).join(
         totals, ["source", "bucket"])
     start = F.col("offset") + F.col("upto") - F.col("size")
-    return placed.select("doc_id", "source", "size", "bucket", "place",
+    return placed.select("doc_id", *carried, "source", "size", "bucket", "place",
                          F.floor(start / block_chars).alias("block"))
 
 
@@ -116,7 +119,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
                 block_chars: int = BLOCK_CHARS, resolution: int = RESOLUTION) -> DataFrame:
     """Each document's place in the mix: doc_id, source, block, slot, target_weight, bucket, place.
 
-    The mix is the order by slot, then bucket, place and doc_id.
+    The mix is the order by slot, then bucket, place and doc_id.  A column ``_row`` of
+    ``docs`` is carried along.
     """
     keyed = None if weights is None else {f"={name}": w for name, w in weights.items()}
     blocks = source_blocks(docs, block_chars)
@@ -129,17 +133,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
     slot = F.floor(F.col("block") / F.col("quota")) * F.col("cycle") + F.get(
         F.col("slots.slot"), (F.col("block") % F.col("quota")).cast("int"))
     return mixed.select(
-        "doc_id", F.when(F.col("source") != "", F.substring("source", 2, 1 << 30)).alias("source"),
+        "doc_id", *[c for c in docs.columns if c == "_row"], F.when(F.col("source") != "", F.substring("source", 2, 1 << 30)).alias("source"),
         "block", slot.alias("slot"),
         (F.col("quota") / F.col("cycle")).alias("target_weight"), "bucket", "place")
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     """``docs`` itself, its rows sorted into the mix; no row and no column is lost."""
-    order = mix_sources(docs, **options).select(
-        F.col("doc_id").alias("_mix_id"), F.struct("slot", "bucket", "place").alias("_mix_order"))
-    return (docs.join(order, docs["doc_id"] == order["_mix_id"])
-            .orderBy("_mix_order", "doc_id").drop("_mix_id", "_mix_order"))
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_row"))
+    return mix_sources(rows, **options).orderBy(
+        "slot", "bucket", "place", "doc_id").select("_row.*")
 
 
 def with_place(docs: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def test_every_document_has_one_place(spark):
     assert ordered.exceptAll(docs).count() == 0 and ordered.count() == 3000
 
 
+def test_rows_without_an_id_and_repeated_rows_stay(spark):
+    docs = spark.createDataFrame([(None, "a", "x"), (None, "a", "y"), (1, "a", "z"), (1, "a", "z"),
+                                  (2, None, None)], "doc_id long, source string, text string")
+    ordered = in_mixed_order(docs)
+    assert ordered.count() == 5 and ordered.exceptAll(docs).count() == 0
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix_sources(docs).count() == 0
