@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
 from .byte_pairs import load_ranks, token_digests
+from .lexical_search import search_documents
 from .line_quality import fit_line_field, measure_documents
 from .main_text import extract_main_text
 from .mixing import mix_report
 from .near_copies import near_copy_groups
 from .personal_data import personal_data_digests
+from .piece_spans import piece_digests, read_model
 from .token_files import read_tokens, token_checksums, token_starts, write_tokens
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -70,3 +73,13 @@ def token_archive(spark: SparkSession, path: str) -> DataFrame:
     write_tokens(_table(spark, path, "documents"), out, vocabulary(WORD_TOKENIZER), END_ID)
     tokens = read_tokens(spark, out)
     return token_starts(tokens).join(token_checksums(tokens), "doc_id")
+
+
+def benchmark_search(spark: SparkSession, path: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by shared terms."""
+    return search_documents(_table(spark, path, "documents"), _table(spark, path, "benchmark"))
+
+
+def piece_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of what they decode to."""
+    return piece_digests(_table(spark, path, "documents"), read_model(vocabulary(PIECE_MODEL)))
