@@ -51,6 +51,9 @@ def _empty_rejections(t: Tables) -> DataFrame:
 
 
 def _with_role(t: Tables, cmds: DataFrame) -> DataFrame:
+    """Add the sender's role: that of the moment where the bundle knows it, else the stored one."""
+    if "sender_roles" in t:
+        return cmds.join(t.sender_roles, "seq", "left")
     roles = t.users.select(F.col("u_id"), F.col("u_role").alias("sender_role"))
     return cmds.join(roles, "u_id", "left")
 
@@ -315,17 +318,25 @@ def _owner_check(t: Tables, c: DataFrame) -> DataFrame:
         (F.col("sender_role") == "seller") & (F.col("_owner") == F.col("u_id"))))
 
 
-def edit_products(t: Tables, parsed: DataFrame | None = None) -> Change:
-    """The owner's latest accepted edit overwrites six product fields."""
+EDITED = ["p_name", "p_price", "p_stock", "p_description", "c_id", "p_occasion"]
+
+
+def accepted_edits(t: Tables, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """seq, p_id and the new values of each accepted product edit, and the refused ones."""
     c = _cmds(t, "product_edit", parsed).withColumn("_pid", _id("p_id"))
     c = _parsed_price_stock(_owner_check(t, c))
     bad = F.when(~F.col("_owns"), "not_owner").otherwise(F.col("_bad"))
     rejected = _rejections(c, bad)
-    ok = c.filter(bad.isNull()).select(
+    return c.filter(bad.isNull()).select(
         "seq", F.col("_pid").alias("p_id"), "p_name", F.col("_price").alias("p_price"),
         F.col("_stock").alias("p_stock"), "p_description", _id("c_id").alias("c_id"),
-        "p_occasion")
-    fields = ["p_name", "p_price", "p_stock", "p_description", "c_id", "p_occasion"]
+        "p_occasion"), rejected
+
+
+def edit_products(t: Tables, parsed: DataFrame | None = None) -> Change:
+    """The owner's latest accepted edit overwrites six product fields."""
+    ok, rejected = accepted_edits(t, parsed)
+    fields = EDITED
     latest = _latest(ok, ["p_id"], fields).select(
         "p_id", *[F.col(f).alias(f"_{f}") for f in fields], F.lit(True).alias("_hit"))
     prods = t.products.join(latest, "p_id", "left")
@@ -523,8 +534,8 @@ def submit_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
     return Change(t.replace(custom_requests=reqs), report, rejected)
 
 
-def decide_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
-    """The addressed seller accepts (price, delivery time) or rejects a request."""
+def accepted_decisions(t: Tables, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decisions of addressed sellers (seq, _cr, _accept, _price, delivery_time), and the refused ones."""
     c = _with_role(t, _cmds(t, "request_decision", parsed).withColumn("_cr", _id("cr_id")))
     owners = t.custom_requests.select(F.col("cr_id").alias("_cr"),
                                       F.col("seller_id").alias("_owner"))
@@ -532,11 +543,18 @@ def decide_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
     ok_cond = coalesce_false((F.col("sender_role") == "seller")
                              & (F.col("_owner") == F.col("u_id")))
     rejected = _rejections(c, F.when(~ok_cond, F.lit("not_owner")))
-    ok = c.filter(ok_cond).withColumn("_accept", coalesce_false(F.col("action") == "accept"))
+    return c.filter(ok_cond).select(
+        "seq", "_cr", coalesce_false(F.col("action") == "accept").alias("_accept"),
+        F.col("final_price").try_cast("decimal(38,8)").cast(MONEY).alias("_price"),
+        "delivery_time"), rejected
+
+
+def decide_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
+    """The addressed seller accepts (price, delivery time) or rejects a request."""
+    ok, rejected = accepted_decisions(t, parsed)
     last = ok.groupBy("_cr").agg(F.max_by("_accept", "seq").alias("_acc"))
     accepts = (ok.filter("_accept").groupBy("_cr").agg(
-        F.max_by(F.struct(F.col("final_price").try_cast("decimal(38,8)").cast(MONEY)
-                          .alias("fp"), F.col("delivery_time").alias("dt")), "seq")
+        F.max_by(F.struct(F.col("_price").alias("fp"), F.col("delivery_time").alias("dt")), "seq")
         .alias("_v")))
     reqs = (t.custom_requests.join(last, t.custom_requests.cr_id == last._cr, "left").drop("_cr")
             .join(accepts, t.custom_requests.cr_id == accepts._cr, "left"))
@@ -551,8 +569,8 @@ def decide_requests(t: Tables, parsed: DataFrame | None = None) -> Change:
                   reqs.select("cr_id", "status", "final_price", "delivery_time"), rejected)
 
 
-def load_coupons(t: Tables, parsed: DataFrame | None = None) -> Change:
-    """Insert unseen codes as ``active``; the lowest-seq command of a code wins."""
+def new_coupons(t: Tables, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """code and _f (seq, ts, _pct) of each code's first accepted load, and the refused commands."""
     c = _cmds(t, "coupon_load", parsed)
     ok, rejected = _admin_only(t, c)
     ok = ok.withColumn("_pct", parse_int("discount"))
@@ -562,6 +580,12 @@ def load_coupons(t: Tables, parsed: DataFrame | None = None) -> Change:
     ok = ok.filter(bad.isNull())
     new = (ok.join(t.coupons.select(F.col("cp_code").alias("code")), "code", "left_anti")
            .groupBy("code").agg(F.min_by(F.struct("seq", "ts", "_pct"), "seq").alias("_f")))
+    return new, rejected
+
+
+def load_coupons(t: Tables, parsed: DataFrame | None = None) -> Change:
+    """Insert unseen codes as ``active``; the lowest-seq command of a code wins."""
+    new, rejected = new_coupons(t, parsed)
     rows = new.crossJoin(_max_id(t.coupons, "cp_id")).select(
         (F.col("_max_id") + F.col("_f.seq")).alias("cp_id"), F.col("code").alias("cp_code"),
         F.col("_f._pct").alias("cp_discount_perc"), F.lit("active").alias("cp_status"),

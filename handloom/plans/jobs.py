@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import (
     admin, adhoc, buyers, carts, catalog, changes, checkout, common, notifications, pricing,
-    sellers,
+    replay, sellers,
 )
 from ..session import new_run_dir
 from ..sources import commands as cmdlog
@@ -592,6 +592,16 @@ def checkout_orders(spark, path):
                   "checkout_orders")
 
 
+def replay_checkouts(spark, path):
+    """Price every checkout of the log as of its moment; write the new orders and their lines."""
+    t = _t(spark, path)
+    sold = replay.replay_checkouts(replay.as_of_log(t, persist_table(cmdlog.parse_commands(t), "parsed")))
+    _apply(changes.Change(checkout.add_orders(t, sold.orders, sold.lines), sold.report, sold.rejected),
+           ["shop_orders", "order_items"], "replay_checkouts")
+    persist_table(sold.claims, "open_claims")
+    return sold.report
+
+
 # --- streams ---------------------------------------------------------------
 
 def live_cart_counts(spark, path):

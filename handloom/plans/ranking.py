@@ -17,7 +17,7 @@ a hot group sends only ``k`` rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,19 @@ def _as_cols(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _in_positions(df: DataFrame, sort_cols: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` dealt over tasks by range and sorted, with each row's task and position.
+
+    Range boundaries and merged partitions differ from one execution to the
+    next, so one execution is kept and everything after reads it.
+    """
+    ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
+              else df.repartitionByRange(*sort_cols))
+    return cut_lineage(ranged.sortWithinPartitions(*sort_cols)
+                       .withColumn("_rk_part", F.spark_partition_id())
+                       .withColumn("_rk_pos", F.monotonically_increasing_id()))
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str = "rank",
                 partitions: int | None = None, rank_type: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group, following ``order``.
@@ -40,13 +53,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str =
     """
     keys = list(keys)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + _as_cols(order)
-    ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
-              else df.repartitionByRange(*sort_cols))
-    # Range boundaries and merged partitions differ from one execution to the
-    # next, so one execution is kept and everything below reads it.
-    positioned = cut_lineage(ranged.sortWithinPartitions(*sort_cols)
-                             .withColumn("_rk_part", F.spark_partition_id())
-                             .withColumn("_rk_pos", F.monotonically_increasing_id()))
+    positioned = _in_positions(df, sort_cols, partitions)
     # One row per (task, group): where the group starts in the task and how
     # many of its rows the task holds.  Small: at most groups + tasks rows.
     spans = (positioned.groupBy("_rk_part", *keys)
@@ -65,6 +72,45 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str =
                        *[f"_rk_key_{i}" for i in range(len(keys))])
 
 
+def running(df: DataFrame, keys: Sequence[str], order: Sequence, sums: Mapping[str, Column] = {},
+            lasts: Mapping[str, Column] = {}) -> DataFrame:
+    """Add running sums and latest values within each ``keys`` group, following ``order``.
+
+    ``sums`` and ``lasts`` map new column names to expressions.  A row's own
+    value counts; NULLs are passed over.  Like :func:`rank_within` this splits a
+    large group over many tasks: each task adds what the tasks before it end with.
+    """
+    keys, names = list(keys), [*sums, *lasts]
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + _as_cols(order)
+    given = df.select("*", *[c.alias(f"_own_{n}") for n, c in {**sums, **lasts}.items()])
+    positioned = _in_positions(given, sort_cols)
+    total = {n: F.sum(f"_own_{n}") if n in sums else
+             F.max_by(f"_own_{n}", F.when(F.col(f"_own_{n}").isNotNull(), F.col("_rk_pos")))
+             for n in names}
+    spans = positioned.groupBy("_rk_part", *keys).agg(*[c.alias(n) for n, c in total.items()])
+    before = Window.partitionBy(*keys).orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("_rk_part", *keys).orderBy("_rk_pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+
+    def along(name: str, column: str, window: Window) -> Column:
+        return (F.sum(column) if name in sums else F.last(column, ignorenulls=True)).over(window)
+
+    spans = spans.select(F.col("_rk_part").alias("_sp_part"),
+                         *[F.col(k).alias(f"_sp_key_{i}") for i, k in enumerate(keys)],
+                         *[along(n, n, before).alias(f"_sp_{n}") for n in names])
+    cond = [F.col("_rk_part") == F.col("_sp_part")]
+    cond += [F.col(k).eqNullSafe(F.col(f"_sp_key_{i}")) for i, k in enumerate(keys)]
+    here = positioned.select("*", *[along(n, f"_own_{n}", upto).alias(f"_here_{n}") for n in names])
+
+    def whole(name: str) -> Column:
+        mine, earlier = F.col(f"_here_{name}"), F.col(f"_sp_{name}")
+        if name in sums:
+            return F.coalesce(mine, F.lit(0)) + F.coalesce(earlier, F.lit(0))
+        return F.coalesce(mine, earlier)
+
+    return here.join(spans, cond).select(*df.columns, *[whole(n).alias(n) for n in names])
+
+
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence, k: int,
           name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered 1..k."""

@@ -68,6 +68,18 @@ def publish_snapshot(t: Tables, store: str | None = None, tables: list[str] | No
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def publish_files(spark: SparkSession, store: str, version: str, files: dict[str, str],
+                  meta: dict | None = None) -> None:
+    """Publish tables that are written already, each in the folder named; nothing is copied."""
+    marker = {"version": version, "tables": list(files), "files": files, **(meta or {})}
+    write_text(spark, f"{store}/{version}/{MARKER}", json.dumps(marker))
+
+
+def table_files(store: str, version: str, meta: dict) -> dict[str, str]:
+    """The folder of each table of a published version."""
+    return {name: f"{store}/{version}/{name}" for name in meta["tables"]} | meta.get("files", {})
+
+
 def published_versions(spark: SparkSession, store: str) -> list[str]:
     return [v for v in list_dir(spark, store) if path_exists(spark, f"{store}/{v}/{MARKER}")]
 
@@ -83,8 +95,8 @@ def read_snapshot(spark: SparkSession, store: str, version: str | None = None) -
         raise FileNotFoundError(f"no published snapshot below {store}")
     version = version or versions[-1]
     meta = json.loads(read_text(spark, f"{store}/{version}/{MARKER}"))
-    frames = {name: spark.read.schema(ALL_TABLES[name]).parquet(f"{store}/{version}/{name}")
-              for name in meta["tables"]}
+    frames = {name: spark.read.schema(ALL_TABLES[name]).parquet(path)
+              for name, path in table_files(store, version, meta).items()}
     return Tables(spark, frames)
 
 

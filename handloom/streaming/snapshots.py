@@ -6,78 +6,92 @@ published snapshot's marker, so a restart re-applies nothing), applies the
 change jobs to the newest snapshot and publishes the next version.  The
 stream's own checkpoint records which input was consumed.
 
-Within a micro-batch the change jobs run one kind after another, in the
-order a shop's requests depend on each other (accounts before listings,
-listings before carts, carts before checkout); each job applies its own
-commands in seq order.
+Within a micro-batch each kind of command is applied by its change job, against
+roles, products, carts and coupons as they stood at the command's moment (see
+``operators.replay``), so the result is that of one command at a time, however the
+log is cut into batches.  Coupon claims not yet used are kept beside the snapshot.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import carts, changes, checkout
+from ..operators import changes
+from ..operators.checkout import add_orders, mark_ordered
+from ..operators.replay import CLAIMS, as_of_log, replay_checkouts, settle_accounts
 from ..session import new_run_dir
 from ..sources.commands import parse_commands, quarantined_commands
 from ..sources.schemas import ALL_TABLES, COMMANDS
-from ..sources.snapshots import publish_snapshot, published_versions, read_snapshot, snapshot_meta
+from ..sources.snapshots import (persist_table, publish_files, publish_snapshot, published_versions,
+                                 read_snapshot, snapshot_meta, table_files)
 from ..sources.tables import Tables, load_tables, stream_path
 
-CHANGE_ORDER = [
-    ("register_users", changes.register_users, ["users", "seller_profiles"]),
-    ("update_user_names", changes.update_user_names, ["users"]),
-    ("update_shops", changes.update_shops, ["seller_profiles"]),
-    ("moderate_sellers", changes.moderate_sellers, ["users"]),
-    ("grant_admins", changes.grant_admins, ["users"]),
-    ("load_coupons", changes.load_coupons, ["coupons"]),
-    ("add_products", changes.add_products, ["products", "product_images"]),
-    ("edit_products", changes.edit_products, ["products"]),
-    ("replace_images", changes.replace_images, ["product_images"]),
-    ("moderate_products", changes.moderate_products, ["products"]),
-    ("submit_requests", changes.submit_requests, ["custom_requests"]),
-    ("decide_requests", changes.decide_requests, ["custom_requests"]),
-    ("upsert_reviews", changes.upsert_reviews, ["reviews"]),
-    ("toggle_wishlist", changes.toggle_wishlist, ["wishlist"]),
-    ("file_complaints", changes.file_complaints, ["complaints"]),
-    ("apply_cart_commands", carts.apply_cart_commands, ["cart"]),
-    ("checkout_orders", checkout.checkout_orders,
-     ["shop_orders", "order_items", "custom_requests", "cart"]),
-    ("cancel_orders", changes.cancel_orders, ["shop_orders"]),
-    ("delete_products", changes.delete_products, ["products", "product_images"]),
+# Jobs of one kind each, in the order in which one may need rows that another made.
+CHANGE_JOBS = [
+    (changes.register_users, ["users", "seller_profiles"]),
+    (changes.update_user_names, ["users"]),
+    (changes.update_shops, ["seller_profiles"]),
+    (changes.moderate_sellers, ["users"]),
+    (changes.grant_admins, ["users"]),
+    (changes.load_coupons, ["coupons"]),
+    (changes.add_products, ["products", "product_images"]),
+    (changes.edit_products, ["products"]),
+    (changes.replace_images, ["product_images"]),
+    (changes.moderate_products, ["products"]),
+    (changes.submit_requests, ["custom_requests"]),
+    (changes.decide_requests, ["custom_requests"]),
+    (changes.upsert_reviews, ["reviews"]),
+    (changes.toggle_wishlist, ["wishlist"]),
+    (changes.file_complaints, ["complaints"]),
+    (changes.cancel_orders, ["shop_orders"]),
+    (changes.delete_products, ["products", "product_images"]),
 ]
 
 
-def apply_batch(t: Tables, commands: DataFrame, staging: str) -> tuple[Tables, DataFrame]:
-    """Apply one batch of commands to the bundle with every change job.
+@dataclass
+class Applied:
+    """Where a batch left what it wrote: the changed tables, open coupon claims and refusals."""
+
+    paths: dict[str, str]
+    claims: str
+    rejected: DataFrame
+
+
+def apply_batch(t: Tables, commands: DataFrame, staging: str, claims: DataFrame | None = None) -> Applied:
+    """Apply one batch of commands to the bundle, as if one at a time in seq order.
 
     The tables each job changes are written to ``staging`` and read back
     before the next job, so every job plans against files rather than an
     ever-deeper chain of earlier plans.
     """
-    spark = t.spark
-    batch = t.replace(commands=commands)
-    parsed = parse_commands(batch)
-    parsed.write.mode("errorifexists").parquet(f"{staging}/parsed")
-    parsed = spark.read.schema(parsed.schema).parquet(f"{staging}/parsed")
-    rejected = [quarantined_commands(parsed).select("seq", "reason")]
-    for step, (name, job, written) in enumerate(CHANGE_ORDER):
-        change = job(batch, parsed)
+    paths: dict[str, str] = {}
+
+    def keep(now: Tables, changed: Tables, names: list[str], step: str) -> Tables:
         frames = {}
-        for table in written:
-            path = f"{staging}/{step:02d}-{name}/{table}"
-            change.tables[table].write.mode("errorifexists").parquet(path)
-            frames[table] = spark.read.schema(ALL_TABLES[table]).parquet(path)
-        path = f"{staging}/{step:02d}-{name}/_rejected"
-        change.rejected.write.mode("errorifexists").parquet(path)
-        rejected.append(spark.read.schema("seq bigint, reason string").parquet(path))
-        batch = batch.replace(**frames)
-    out = rejected[0]
-    for r in rejected[1:]:
-        out = out.unionByName(r)
-    return batch, out
+        for name in names:
+            paths[name] = f"{staging}/{step}/{name}"
+            frames[name] = persist_table(changed[name], name, paths[name])
+        return now.replace(**frames)
+
+    parsed = persist_table(parse_commands(t.replace(commands=commands)), "parsed", f"{staging}/parsed")
+    moment = as_of_log(t, parsed)
+    sold = replay_checkouts(moment, claims)
+    refused = [quarantined_commands(parsed).select("seq", "reason"), moment.late, sold.rejected]
+    now = moment.tables
+    for step, (job, written) in enumerate(CHANGE_JOBS):
+        change = job(now, moment.parsed)
+        refused.append(persist_table(change.rejected, "", f"{staging}/{step:02d}-{job.__name__}/_rejected"))
+        now = keep(now, change.tables, written, f"{step:02d}-{job.__name__}")
+    now = keep(now, settle_accounts(now, moment.accounts), ["users"], "accounts")
+    after = mark_ordered(add_orders(now, sold.orders, sold.lines), sold.ordered).replace(cart=sold.cart)
+    keep(now, after, ["shop_orders", "order_items", "custom_requests", "cart"], "checkouts")
+    persist_table(sold.claims, "", f"{staging}/claims")
+    return Applied(paths, f"{staging}/claims", reduce(DataFrame.unionByName, refused))
 
 
 def run_command_stream(spark: SparkSession, source: str, out: str | None = None,
@@ -106,13 +120,13 @@ def run_command_stream(spark: SparkSession, source: str, out: str | None = None,
         top = cmds.agg(F.max("seq")).first()[0]
         if top is None:
             return
-        nxt, rejected = apply_batch(current, cmds, f"{staged}/steps")
-        rejected.write.mode("errorifexists").parquet(f"{staged}/rejected")
+        claims = spark.read.schema(CLAIMS).parquet(meta["claims"]) if "claims" in meta else None
+        done = apply_batch(current, cmds, f"{staged}/steps", claims)
+        done.rejected.write.mode("errorifexists").parquet(f"{staged}/rejected")
         # versions sort by batch; an attempt that died before its marker is never read
-        publish_snapshot(nxt, store=store,
-                         version=f"v{batch_id + 1:015d}-{uuid.uuid4().hex[:12]}",
-                         tables=[n for n in ALL_TABLES if n != "commands"],
-                         meta={"last_seq": max(int(top), last_seq), "batch_id": batch_id})
+        publish_files(spark, store, f"v{batch_id + 1:015d}-{uuid.uuid4().hex[:12]}",
+                      table_files(store, versions[-1], meta) | done.paths,
+                      {"last_seq": max(int(top), last_seq), "batch_id": batch_id, "claims": done.claims})
 
     reader = spark.readStream
     if max_files_per_trigger:
