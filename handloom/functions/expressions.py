@@ -65,6 +65,14 @@ def image_url(c) -> Column:
                                 F.substring_index(c, "/", -1))))
 
 
+def inventory_image(c) -> Column:
+    """The inventory page's picture: a stored path or address as it is, a file name in the uploads folder."""
+    c = F.when(col_(c) == "", None).otherwise(col_(c))
+    kept = c.startswith("static/") | c.startswith("http")
+    return F.when(kept, c).otherwise(F.concat(F.lit("static/uploads/products/"),
+                                              F.coalesce(c, F.lit("default.png"))))
+
+
 def effective_price(final, estimate) -> Column:
     """The final price unless it is NULL or 0, else the estimate."""
     final = col_(final)

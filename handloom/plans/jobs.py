@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (
-    admin, adhoc, buyers, carts, catalog, changes, checkout, common, notifications, pricing,
-    replay, sellers,
+    admin, adhoc, buyers, carts, catalog, changes, checkout, common, insights, notifications,
+    pricing, replay, sellers,
 )
 from ..session import new_run_dir
 from ..sources import commands as cmdlog
@@ -646,3 +646,35 @@ def seller_payout_history(spark, path):
     t = _t(spark, path)
     persist_table(sellers.unshared_orders(t), "unshared_orders")
     return persist_table(sellers.seller_payout_history(t), "seller_payout_history")
+
+
+def buyer_cohorts(spark, path):
+    """Buyers by the month of their first order: who came back later, and what they spent."""
+    return insights.buyer_cohorts(_t(spark, path))
+
+
+def restock_plan(spark, path, as_of=dt.date(2026, 12, 31), days=30):
+    """Products sold lately, with the days their stock will last."""
+    return insights.restock_plan(_t(spark, path), as_of, days)
+
+
+def audit_orders(spark, path):
+    """Orders that do not add up, one row a problem; lines without an order are written aside."""
+    t = _t(spark, path)
+    persist_table(insights.stray_lines(t), "stray_lines")
+    return insights.audit_orders(t)
+
+
+def merge_duplicate_accounts(spark, path):
+    """Fold buyers who share an e-mail address into the oldest account; write the six next tables."""
+    guests = spark.read.parquet(table_path(path, "guest_cart"))
+    report, tables = insights.merge_duplicate_accounts(_t(spark, path), guests)
+    out = new_run_dir(spark, "merged_accounts")
+    for name, table in tables.items():
+        persist_table(table, name, f"{out}/{name}")
+    return persist_table(report, "", f"{out}/report")
+
+
+def bought_together(spark, path):
+    """Per product the four others most closely tied to it by being bought in the same orders."""
+    return insights.bought_together(insights.baskets(_t(spark, path)))

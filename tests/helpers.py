@@ -14,7 +14,7 @@ from handloom.sources.schemas import STORED
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in STORED:
+    for name in [*STORED, "guest_cart"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).df()
 
