@@ -146,7 +146,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], limit: int = TABLE_WO
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, the columns ``keep``, and ids of every whole text."""
     spark = docs.sparkSession
-    bound_batches(spark)
+    bound_batches(spark, "2m")  # each worker holds a table of words beside its batch
     names = ["doc_id", *keep]
     texts = docs.select(*names, F.coalesce("text", F.lit("")).alias("text"))
     table = encode_words(frequent_words(texts, limit), ranks).toArrow()
@@ -172,9 +172,12 @@ def word_encoder(table: pa.Table, ranks: dict[bytes, int]) -> Callable[[str, arr
     import regex
 
     find = regex.compile(WORD).findall
-    known = {w: array("i", ids) for w, ids in zip(
-        table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)}
-    rare: dict[str, array] = {}
+    known: dict[str, bytes] = {}
+    for part in table.to_batches():
+        ends = (part["ids"].offsets.to_numpy() * 4).tolist()
+        flat = part["ids"].values.to_numpy().astype(np.int32, copy=False).tobytes()
+        known.update((w.as_py(), flat[a:b]) for w, a, b in zip(part["word"], ends, ends[1:], strict=False))
+    rare: dict[str, bytes] = {}
 
     def encode(text: str, out: array) -> None:
         if len(rare) > TABLE_WORDS:
@@ -182,8 +185,8 @@ def word_encoder(table: pa.Table, ranks: dict[bytes, int]) -> Callable[[str, arr
         for word in find(text):
             ids = known.get(word) or rare.get(word)
             if ids is None:
-                ids = rare[word] = array("i", merge_bytes(word.encode(), ranks))
-            out.extend(ids)
+                ids = rare[word] = array("i", merge_bytes(word.encode(), ranks)).tobytes()
+            out.frombytes(ids)
 
     return encode
 
