@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import (
     admin, adhoc, buyers, carts, catalog, changes, checkout, common, insights, notifications,
-    pricing, replay, sellers,
+    pricing, recommendations, replay, sellers,
 )
 from ..session import new_run_dir
 from ..sources import commands as cmdlog
@@ -678,3 +678,13 @@ def merge_duplicate_accounts(spark, path):
 def bought_together(spark, path):
     """Per product the four others most closely tied to it by being bought in the same orders."""
     return insights.bought_together(insights.baskets(_t(spark, path)))
+
+
+def buyer_recommendations(spark, path):
+    """Ten products for every buyer; writes the model and its hits on orders kept from it."""
+    t = _t(spark, path)
+    out = new_run_dir(spark, "recommendations")
+    bought = persist_table(recommendations.purchases(t), "", f"{out}/purchases")
+    persist_table(recommendations.held_out_hits(bought, t.products), "", f"{out}/quality")
+    model = recommendations.learn(bought).save(f"{out}/model")
+    return recommendations.recommend(model, bought, t.products)
