@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import day_of
 from ..plans.ranking import rank_within
 from ..sources.tables import Tables
-from .common import shop_of_user
+from .common import join_spread, product_facts, shop_of_user
 
 
 def account_standing(t: Tables) -> DataFrame:
@@ -91,16 +91,12 @@ def admin_orders(t: Tables) -> DataFrame:
 
     The three per-order lookups are one aggregation over the order's lines.
     """
-    items = t.order_items.select("oi_id", "order_id", "p_id")
-    prods = t.products.select("p_id", "p_name", F.lit(True).alias("exists"))
-    first_img = (t.product_images.groupBy("p_id")
-                 .agg(F.min_by("image_url", "img_id").alias("img"),
-                      F.count(F.lit(1)).alias("n_img")))
-    lines = items.join(prods, "p_id", "left").join(first_img, "p_id", "left")
+    facts = product_facts(t).drop("product_seller", "current_price")
+    lines = join_spread(t.order_items.select("oi_id", "order_id", "p_id"), facts, "p_id")
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.min_by(F.col("p_name"), F.when(F.col("exists"), F.col("oi_id"))).alias("p_name"),
-        F.min_by(F.col("img"), F.when(F.col("n_img").isNotNull(), F.col("oi_id")))
+        F.min_by("current_name", F.when(F.col("product_exists"), F.col("oi_id"))).alias("p_name"),
+        F.min_by("product_image", F.when(F.col("has_image"), F.col("oi_id")))
         .alias("p_image"))
     buyers = t.users.select("u_id", F.col("u_name").alias("buyer_name"))
     shops = shop_of_user(t).select(F.col("u_id").alias("seller_id"), "shop_name")

@@ -14,7 +14,7 @@ from ..plans.ranking import rank_within, top_k
 from ..sources.tables import Tables
 from .carts import cart_counts
 from .changes import file_complaints, toggle_wishlist
-from .common import attributed_lines, only, primary_images, shop_of_user
+from .common import attributed_lines, join_spread, only, primary_images, shop_of_user
 
 ACTIVE_ORDER_STATUSES = ("pending", "confirmed", "processing", "shipped")
 
@@ -34,12 +34,10 @@ def order_headers(t: Tables, user: int | None = None, order: int | None = None)
 
 def _line_views(t: Tables) -> DataFrame:
     """Lines with current name (else stored), image (product, else request) and owner."""
-    lines = attributed_lines(t)
-    imgs = primary_images(t).select("p_id", F.col("image_url").alias("_pimg"))
-    lines = lines.join(imgs, "p_id", "left")
+    lines = attributed_lines(t, images=True)
     name = F.coalesce(F.when(F.col("product_exists"), F.col("current_name")),
                       F.col("product_name"))
-    image = F.coalesce(F.when(F.col("product_exists"), F.col("_pimg")), F.col("request_image"))
+    image = F.coalesce(F.when(F.col("product_exists"), F.col("product_image")), F.col("request_image"))
     owner = F.when(F.col("product_exists"), F.col("product_seller")).otherwise(
         F.col("request_seller"))
     return (lines.withColumn("display_name", name).withColumn("image_url", image)
@@ -70,18 +68,15 @@ def order_lines(t: Tables) -> DataFrame:
 
 def order_receipt(t: Tables, fanout: bool = True) -> DataFrame:
     """Catalog lines of existing products; with ``fanout`` once per product image."""
-    prods = t.products.select("p_id", F.col("p_name").alias("product_name"))
-    lines = t.order_items.select("order_id", "oi_id", "p_id", "quantity", "price").join(
-        prods, "p_id")
-    if fanout:
-        imgs = t.product_images.select("p_id", "img_id", "image_url")
-        out = lines.join(imgs, "p_id", "left")
-    else:
-        first = t.product_images.groupBy("p_id").agg(
-            F.min("img_id").alias("img_id"), F.min_by("image_url", "img_id").alias("image_url"))
-        out = lines.join(first, "p_id", "left")
-    return out.select(F.lit(fanout).alias("fanout"), "order_id", "oi_id", "p_id",
-                      "product_name", "quantity", "price", "img_id", "image_url")
+    image = F.struct("img_id", "image_url")
+    shown = F.collect_list(image) if fanout else F.array(F.min_by(image, "img_id"))
+    facts = t.products.select("p_id", F.col("p_name").alias("product_name")).join(
+        t.product_images.groupBy("p_id").agg(shown.alias("images")), "p_id", "left")
+    lines = join_spread(t.order_items.select("order_id", "oi_id", "p_id", "quantity", "price"), facts,
+                        "p_id", "inner")
+    return lines.withColumn("_i", F.explode_outer("images")).select(
+        F.lit(fanout).alias("fanout"), "order_id", "oi_id", "p_id", "product_name", "quantity", "price",
+        "_i.img_id", "_i.image_url")
 
 
 def wishlist(t: Tables) -> DataFrame:

@@ -62,12 +62,53 @@ def left_join_skipping_nulls(left: DataFrame, right: DataFrame, key: str) -> Dat
     return keyed.unionByName(unkeyed, allowMissingColumns=True)
 
 
-def attributed_lines(t: Tables) -> DataFrame:
+#: Rows of one key that one task may join; a key with more is spread over several.
+BUSY_ROWS = 1_000_000
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                busy_rows: int | None = None) -> DataFrame:
+    """``left`` JOIN ``right`` USING ``key``, with the rows of busy keys spread over many tasks.
+
+    ``right`` has one row a key.  A key on more than ``busy_rows`` rows of ``left``
+    is cut into as many parts as it needs, each of which gets its own copy of the
+    right-hand row.  There are at most rows / busy_rows such keys, so the table of
+    them is small enough to broadcast.  Rows without a key bypass the join.
+    """
+    limit = busy_rows or BUSY_ROWS
+    busy = F.broadcast(left.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                       .filter(F.col("_n") > limit)
+                       .select(key, F.ceil(F.col("_n") / limit).cast("int").alias("_parts")))
+    part = F.pmod(F.xxhash64(*left.columns), F.coalesce("_parts", F.lit(1))).cast("int")
+    keyed = left.filter(F.col(key).isNotNull()).join(busy, key, "left").withColumn("_part", part)
+    copies = right.join(busy, key, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
+    joined = keyed.drop("_parts").join(copies.drop("_parts"), [key, "_part"], how).drop("_part")
+    if how == "inner":
+        return joined
+    return joined.unionByName(left.filter(F.col(key).isNull()), allowMissingColumns=True)
+
+
+def product_facts(t: Tables) -> DataFrame:
+    """What lines show of a product, one row a product: its name, price, seller and main image.
+
+    Deleted products that still have images keep a row, with ``product_exists`` NULL.
+    """
+    prods = t.products.select("p_id", F.col("seller_id").alias("product_seller"),
+                              F.col("p_name").alias("current_name"), F.col("p_price").alias("current_price"),
+                              F.lit(True).alias("product_exists"))
+    images = primary_images(t).select("p_id", F.col("image_url").alias("product_image"),
+                                      F.lit(True).alias("has_image"))
+    return prods.join(images, "p_id", "full_outer")
+
+
+def attributed_lines(t: Tables, images: bool = False) -> DataFrame:
     """Order lines with the seller reached through their product and their request.
 
     ``product_seller``/``product_exists`` come from the line's p_id,
     ``request_seller``/``request_exists`` from custom_request_id (whatever
-    is_custom says).  Lines of deleted products keep NULL there.
+    is_custom says).  Lines of deleted products keep NULL there.  With ``images``
+    the product's main image comes along as ``product_image``.
     """
     items = t.order_items.select("oi_id", "order_id", "p_id", "custom_request_id", "is_custom",
                                  "price", "quantity", "product_name")
@@ -78,8 +119,9 @@ def attributed_lines(t: Tables) -> DataFrame:
                                     F.col("seller_id").alias("request_seller"),
                                     F.col("reference_image").alias("request_image"),
                                     F.lit(True).alias("request_exists"))
-    lines = left_join_skipping_nulls(left_join_skipping_nulls(items, prods, "p_id"), reqs,
-                                     "custom_request_id")
+    if images:
+        prods = product_facts(t).drop("current_price", "has_image")
+    lines = left_join_skipping_nulls(join_spread(items, prods, "p_id"), reqs, "custom_request_id")
     return (lines
             .withColumn("product_exists", F.coalesce("product_exists", F.lit(False)))
             .withColumn("request_exists", F.coalesce("request_exists", F.lit(False)))

@@ -194,7 +194,7 @@ def seller_inventory(t: Tables, seller: int | None = None) -> DataFrame:
                          "c_name", "main_image", "low_stock", "rank")
 
 
-def _owned_lines(t: Tables) -> DataFrame:
+def _owned_lines(t: Tables, images: bool = False) -> DataFrame:
     """Lines of existing orders with a known buyer, with their single owner.
 
     The owner is the existing product's seller, else the request's seller.
@@ -203,20 +203,19 @@ def _owned_lines(t: Tables) -> DataFrame:
                                   "created_at", "payment_method", "razorpay_payment_id",
                                   F.col("seller_id").alias("header_seller"))
     buyers = t.users.select(F.col("u_id").alias("buyer_id"), F.col("u_name").alias("buyer_name"))
-    lines = attributed_lines(t).join(orders, "order_id").join(buyers, "buyer_id")
+    lines = attributed_lines(t, images).join(orders, "order_id").join(buyers, "buyer_id")
     return lines
 
 
 def seller_order_lines(t: Tables, seller: int | None = None) -> DataFrame:
     """Every seller's order lines, catalog and custom, with buyer, amount and payment state."""
-    lines = _owned_lines(t)
+    lines = _owned_lines(t, images=True)
     owner = F.when(F.col("product_exists"), F.col("product_seller")).when(
         F.col("request_exists"), F.col("request_seller"))
     lines = only(lines.withColumn("seller_id", owner).filter(
         F.col("product_exists") | F.col("request_exists")), "seller_id", seller)
-    imgs = primary_images(t).select("p_id", F.col("image_url").alias("product_image"))
     shops = shop_of_user(t).select(F.col("u_id").alias("seller_id"), "shop_name")
-    out = lines.join(imgs, "p_id", "left").join(shops, "seller_id", "left")
+    out = lines.join(shops, "seller_id", "left")
     return out.select(
         "oi_id", "order_id", "seller_id", "buyer_name",
         F.coalesce(F.when(F.col("product_exists"), F.col("current_name")),

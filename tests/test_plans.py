@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from handloom.operators import catalog, sellers
+from handloom.operators.common import join_spread, product_facts
 from handloom.plans import jobs
 from handloom.sources.tables import load_tables
 
@@ -65,3 +66,20 @@ def test_filters_and_columns_reach_the_scan(spark, small, monkeypatch):
     orders = [s for s in _scan_lines(plan) if "shop_orders.parquet" in s]
     assert orders and all("total_amount" not in s for s in orders)
     assert any("Not(EqualTo(order_status,cancelled))" in s for s in orders)
+
+
+def test_no_task_joins_all_lines_of_a_busy_product(spark, small):
+    t = load_tables(spark, small)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        lines = join_spread(t.order_items, product_facts(t), "p_id", busy_rows=20)
+        tasks = lines.filter("p_id = 1").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 3 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 2
+        plain = t.order_items.join(product_facts(t), "p_id", "left").select(lines.columns)
+        assert lines.count() == plain.count() and lines.exceptAll(plain).isEmpty()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
