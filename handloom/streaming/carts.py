@@ -5,9 +5,10 @@ cart table with the batch cart job, publishes the next one and appends the new
 unit counts of the buyers who sent commands.  The job works on (buyer, product)
 slots and sums, so the commands of a busy buyer are spread over many tasks.
 
-A buyer's highest seq applied is kept beside the cart; redelivered copies and
-commands at or below it are skipped.  A restart continues from the newest
-published cart, whose marker names its micro-batch.
+The commands applied and each buyer's highest seq are kept beside the cart.  A
+command that arrives after later ones of its buyer makes that buyer's cart be
+worked out again from the stored one; redelivered copies are skipped.  A restart
+continues from the newest published cart, whose marker names its micro-batch.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ CART_KINDS = ["cart_add", "cart_set", "cart_remove", "cart_clear"]
 SEQS = "u_id long, last_seq long"
 
 
-def new_commands(commands: DataFrame, seqs: DataFrame) -> DataFrame:
-    """Cart commands above their buyer's last applied seq, one copy each."""
-    known = seqs.select(F.col("u_id").alias("_u"), "last_seq")
+def new_commands(commands: DataFrame, seqs: DataFrame, applied: DataFrame) -> DataFrame:
+    """Cart commands not applied before, one copy each; ``late`` if a later one of the buyer was."""
     rows = commands.filter(F.col("kind").isin(CART_KINDS) & F.col("u_id").isNotNull())
-    return (rows.dropDuplicates(["seq"]).join(known, F.col("u_id") == F.col("_u"), "left")
-            .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-            .drop("_u", "last_seq"))
+    rows = rows.dropDuplicates(["seq"]).join(seqs, "u_id", "left").withColumn(
+        "late", F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False)))
+    # Only late rows can be copies, so the commands applied so far are not searched for the others.
+    late = rows.filter("late").join(applied.select("seq"), "seq", "left_anti")
+    return rows.filter("not late").unionByName(late).select(*commands.columns, "late")
 
 
 def units_of(buyers: DataFrame, cart: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def run_live_cart_counts(spark: SparkSession, source: str, out: str | None = Non
     out = out or new_run_dir(spark, "live_cart_counts")
     store = f"{out}/carts"
 
-    def publish(t, buyers: DataFrame, seqs: DataFrame, batch_id: int) -> None:
+    def publish(t, buyers: DataFrame, seqs: DataFrame, batch_id: int, applied: list[str]) -> None:
         # one folder per batch and attempt: a retried batch adds an identical copy
         # beside the first instead of rewriting it
         attempt = uuid.uuid4().hex[:12]
@@ -63,30 +65,41 @@ def run_live_cart_counts(spark: SparkSession, source: str, out: str | None = Non
         units_of(buyers, t.cart).write.mode("errorifexists").parquet(
             f"{out}/updates/batch_id={batch_id}/attempt={attempt}")
         publish_snapshot(t, store=store, version=f"v{batch_id + 1:015d}-{attempt}",
-                         tables=["cart"], meta={"batch_id": batch_id, "seqs": seqs_path})
+                         tables=["cart"], meta={"batch_id": batch_id, "seqs": seqs_path, "applied": applied})
 
     if not published_versions(spark, store):
         start = load_tables(spark, source)
         buyers = start.cart.filter(F.col("u_id").isNotNull()).select(
             "u_id", F.lit(-1).cast("long").alias("last_seq")).distinct()
-        publish(start, buyers, spark.createDataFrame([], SEQS), -1)
+        publish(start, buyers, spark.createDataFrame([], SEQS), -1, [])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = published_versions(spark, store)[-1]
+        versions = published_versions(spark, store)
+        version = versions[-1]
         meta = snapshot_meta(spark, store, version)
         if meta["batch_id"] >= batch_id:
             return  # this micro-batch was published before a restart
         staged = f"{out}/staging/{batch_id}-{uuid.uuid4().hex[:12]}"
         batch.filter(F.col("kind").isin(CART_KINDS)).write.parquet(f"{staged}/read")
         seqs = spark.read.schema(SEQS).parquet(meta["seqs"])
-        commands = persist_table(new_commands(spark.read.schema(COMMANDS).parquet(
-            f"{staged}/read"), seqs), "", f"{staged}/commands")
+        applied = (spark.read.schema(COMMANDS).parquet(*meta["applied"]) if meta["applied"]
+                   else spark.createDataFrame([], COMMANDS))
+        fresh = persist_table(new_commands(spark.read.schema(COMMANDS).parquet(f"{staged}/read"), seqs,
+                                           applied), "", f"{staged}/commands")
+        commands, now = fresh.drop("late"), read_snapshot(spark, store, version)
         buyers = commands.groupBy("u_id").agg(F.max("seq").alias("last_seq"))
-        change = apply_cart_commands(read_snapshot(spark, store, version).replace(
-            commands=commands))
+        again = fresh.filter("late").select("u_id").distinct()
+        if not again.isEmpty():
+            # These buyers start from their stored carts, with all their commands in order.
+            stored = read_snapshot(spark, store, versions[0]).cart
+            now = now.replace(cart=now.cart.join(again, "u_id", "left_anti").select(*stored.columns)
+                              .unionByName(stored.join(again, "u_id", "left_semi")))
+            commands = commands.unionByName(applied.join(again, "u_id", "left_semi"))
+        change = apply_cart_commands(now.replace(commands=commands))
         cart = persist_table(change.tables.cart, "", f"{staged}/cart")
         publish(change.tables.replace(cart=cart), buyers, seqs.unionByName(buyers).groupBy(
-            "u_id").agg(F.max("last_seq").alias("last_seq")), batch_id)
+            "u_id").agg(F.max("last_seq").alias("last_seq")), batch_id,
+            [*meta["applied"], f"{staged}/commands"])
 
     reader = spark.readStream
     if max_files_per_trigger:
@@ -104,5 +117,5 @@ def current_counts(spark: SparkSession, out: str) -> DataFrame:
     updates = (spark.read.option("basePath", f"{out}/updates").parquet(f"{out}/updates")
                .withColumn("batch_id", F.col("batch_id").cast("long")))
     return (updates.groupBy("u_id")
-            .agg(F.max_by("units", F.struct("batch_id", "last_seq")).alias("units"))
+            .agg(F.max_by("units", "batch_id").alias("units"))
             .select("u_id", F.col("units").cast("long")))

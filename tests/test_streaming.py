@@ -26,9 +26,9 @@ def test_live_cart_counts_equal_batch_and_survive_restart(spark, small):
 def test_live_carts_of_a_split_log_need_no_task_per_buyer(spark, small, tmp_path):
     t = load_tables(spark, small)
     t.cart.write.parquet(f"{tmp_path}/log/cart.parquet")
-    # Two files by buyer, so their seqs interleave; a third delivers some commands again.
+    # Dealt at random over two files, so half the commands come late; a third delivers some again.
     log = t.commands.filter(F.col("kind").startswith("cart_"))
-    for part in (log.filter("u_id % 2 = 0"), log.filter("u_id % 2 = 1"), log.filter("seq % 3 = 0")):
+    for part in (log.filter("hash(seq) % 2 = 0"), log.filter("hash(seq) % 2 != 0"), log.filter("seq % 3 = 0")):
         part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/log/commands.parquet")
     out, live = run_live_cart_counts(spark, f"{tmp_path}/log", f"{tmp_path}/run", 1)
     batch = (apply_cart_commands(t).tables.cart.filter("u_id is not null")
