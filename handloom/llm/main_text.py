@@ -38,6 +38,8 @@ PAGES_AT_ONCE = 128
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)"
                    r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]++|<", re.S)
+#: The same where no ``>`` follows, so that no tag can end.
+REST = re.compile(r"<[!?].*|[^<]++|<|(?!)()()()", re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN_TAGS = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
@@ -66,8 +68,8 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         parts.clear()
         linked = 0
 
-    at = 0
-    while found := TOKEN.match(page, at):
+    at, last_end = 0, page.rfind(">")
+    while found := (TOKEN if at <= last_end else REST).match(page, at):
         at = found.end()
         tag = found[2]
         if tag is None:

@@ -15,7 +15,8 @@ their sets of hashed shingles.  All such links count, however large a group:
 
 Words are runs without ASCII white space, A to Z in lower case.  Defined
 results: fewer words than a shingle form one shingle; a text without words, or a
-null one, has an empty set and no links; other columns are ignored.
+null one, has an empty set and no links; rows that share a doc_id are each
+returned, in one group; a row without a doc_id has none; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -302,7 +303,8 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1")
         .drop("n"), "copies")
     firsts = written(some.select("doc_id", "digest_a", "digest_b").join(
-        copies, ["digest_a", "digest_b"]).select("doc_id", "first_id"), "copy-ids")
+        copies, ["digest_a", "digest_b"]).groupBy("doc_id").agg(
+        F.min("first_id").alias("first_id")), "copy-ids")
     repeated = bounded_broadcast(firsts.filter("doc_id != first_id").select("doc_id"), MOVED_IDS)
     meets = shared_keys(docs.join(repeated, "doc_id", "left_anti"), words, percent)
     clusters = connected_components(meets).join(

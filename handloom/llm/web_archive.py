@@ -17,8 +17,9 @@ headers included; an empty table gives an empty history.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -79,12 +80,13 @@ def _urn(column: str):
 
 def archive_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record; lengths, not separators, tell where records end."""
-    data = zlib.decompress(content, 31) if content else b""
+    # An archive may be one gzip member or have one for each record.
+    data = gzip.GzipFile(fileobj=io.BytesIO(content)).read() if content else b""
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in
-                       data[at:end].decode().split(LINE)[1:])
+        named = (line.partition(":") for line in data[at:end].decode().split(LINE)[1:])
+        headers = {name: value.strip() for name, _, value in named}
         at = end + 4 + int(headers["Content-Length"])
         yield headers, data[end + 4:at]
         at += 4

@@ -64,3 +64,11 @@ def test_components_of_chains_and_stars(spark):
 
 def test_no_documents(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_rows_are_returned_once_each(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(3, text), (3, text), (5, text), (7, "other words"), (None, text)]
+    found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or -1, r["component_id"] or -1) for r in found.collect()) == [
+        (-1, -1), (3, 3), (3, 3), (5, 3), (7, 7)]

@@ -1,13 +1,15 @@
 """The trained labellers keep what they should on examples they have not seen."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 
 from handloom.llm.line_quality import (fit_line_field, keep_content, measure_documents,
                                        repeated_words)
-from handloom.llm.main_text import extract_main_text, labelled_page, trained_network
+from handloom.llm.main_text import (extract_main_text, labelled_page, page_blocks,
+                                    trained_network)
 
 
 def test_unseen_pages_are_labelled_right():
@@ -31,6 +33,13 @@ def test_main_text_of_odd_pages(spark):
     assert found[3] == found[4] == ""
 
 
+@pytest.mark.parametrize("broken", ["<b ", "<b", "< ", "</p", '<a "', "<!"])
+def test_long_broken_markup_is_read_in_one_pass(broken):
+    start = time.process_time()
+    blocks = page_blocks("<p>Start</p>" + broken * (10**6 // len(broken)))
+    assert blocks[0][1] == "Start" and time.process_time() - start < 5
+
+
 def test_repeated_words_match_a_plain_count():
     pick = random.Random(2)
     for _ in range(200):

@@ -1,12 +1,13 @@
 """Captures read back from their archives as they were written, in one global order."""
 
+import gzip
 import hashlib
 import random
 
 from pyspark.sql import functions as F
 
-from handloom.llm.web_archive import (capture_history, index_runs, merge_sorted, sort_key, url_key,
-                                      write_archives)
+from handloom.llm.web_archive import (archive_records, capture_history, index_runs, merge_sorted,
+                                      sort_key, url_key, write_archives)
 
 
 def test_merge_equals_a_sort():
@@ -44,6 +45,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert keys == sorted(keys)
 
 
+def test_archives_with_a_gzip_member_for_each_record():
+    # Made-up records of another writer, which leaves no space after a header's colon.
+    record = "WARC/1.0\r\nWARC-Type:warcinfo\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    blocks = ["a", "", "ccc\r\n"]
+    content = b"".join(gzip.compress(record.format(len(b), b).encode()) for b in blocks)
+    assert [(h["WARC-Type"], b.decode()) for h, b in archive_records(content)] == [
+        ("warcinfo", b) for b in blocks]
+
+
 def test_no_captures(spark, tmp_path):
     df = spark.createDataFrame(
         [], "capture_id long, url string, captured_at timestamp, payload string")
