@@ -193,18 +193,19 @@ def _others_in_group(t: Tables, prods: DataFrame, key: str, k: int, other: str)
     """For each product, the k lowest other p_id sharing ``key``.
 
     Only the k+1 lowest ids of each group can be among any product's k
-    others, so each product joins at most k+1 candidates: linear, not
-    quadratic in the group size.
+    others, so each group has one short list, with all that is shown of them.
+    Where the lists are few, as for categories, products look them up in place
+    instead of being gathered by group.
     """
-    cands = top_k(prods.select(key, "p_id"), [key], [F.col("p_id")], k + 1, "_cand_rank")
-    cands = cands.select(key, F.col("p_id").alias(other))
-    pairs = (prods.select("p_id", key).join(cands, key)
-             .filter(F.col(other) != F.col("p_id")))
-    ranked = top_k(pairs, ["p_id"], [F.col(other)], k)
-    details = t.products.select(F.col("p_id").alias(other), F.col("p_name").alias("product_name"),
-                                F.col("p_price").alias("price"))
-    imgs = primary_images(t).select(F.col("p_id").alias(other), "image_url")
-    return ranked.join(details, other).join(imgs, other, "left")
+    cands = top_k(prods.select(key, "p_id", "p_name", "p_price"), [key], [F.col("p_id")], k + 1,
+                  "_cand_rank").join(primary_images(t), "p_id", "left")
+    shown = F.struct(F.col("p_id").alias(other), F.col("p_name").alias("product_name"),
+                     F.col("p_price").alias("price"), "image_url")
+    lists = bounded_broadcast(cands.groupBy(key).agg(F.sort_array(F.collect_list(shown)).alias("_list")))
+    others = F.slice(F.filter("_list", lambda c: c[other] != F.col("p_id")), 1, k)
+    return prods.select("p_id", key).join(lists, key).select(
+        "p_id", F.posexplode(others).alias("_at", "_o")).select(
+        "p_id", (F.col("_at") + 1).alias("rank"), "_o.*")
 
 
 def related_products(t: Tables, k: int = 4) -> DataFrame:
