@@ -19,7 +19,7 @@ from .mixing import mix_report
 from .near_copies import near_copy_groups
 from .personal_data import personal_data_digests
 from .piece_spans import piece_digests, read_model
-from .token_files import read_tokens, token_checksums, token_starts, write_tokens
+from .token_files import read_tokens, token_index, write_tokens
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -71,8 +71,7 @@ def token_archive(spark: SparkSession, path: str) -> DataFrame:
     """Write all documents' token ids, and report from the files where each one lies."""
     out = new_run_dir(spark, "tokens")
     write_tokens(_table(spark, path, "documents"), out, vocabulary(WORD_TOKENIZER), END_ID)
-    tokens = read_tokens(spark, out)
-    return token_starts(tokens).join(token_checksums(tokens), "doc_id")
+    return token_index(read_tokens(spark, out))
 
 
 def benchmark_search(spark: SparkSession, path: str) -> DataFrame:

@@ -1,26 +1,31 @@
 """Token ids in Parquet: one row a document, in order of doc_id, its ids as a list.
 
 Ids are dictionary-encoded, which packs a vocabulary of 50,000 into 16 bits;
-doc_id, shard and n_tokens are delta-encoded.  Row groups and pages are small
+doc_id, shard, begin and n_tokens are delta-encoded.  Row groups and pages are small
 and carry page indexes, so a reader that wants a few documents, or only the
 counts, skips the rest.
 
-Defined results: a null text counts as empty; every document ends with the end
+Defined results: a null text counts as empty; rows without a doc_id come first and
+repeated ones each have their own ids; every document ends with the end
 id, so an empty one has that id alone; a special token's string in a text is
 read as the tokenizers library reads it; other columns are not written.
 """
 
 from __future__ import annotations
 
+import json
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .common import bound_batches
 
@@ -34,42 +39,99 @@ FORMAT = {
     "parquet.page.row.count.limit": "2000",
 }
 CACHED_PIECES = 800_000
+LONG_PIECE = 500
+# Characters of scripts whose classes and cases are the same in all versions of Unicode; none
+# combines with its neighbours.  Other characters are left to the tokenizers library.
+SETTLED = regex.compile(
+    r"[[\p{L}\p{N}\p{P}\p{S}]&&[!-\u024f\u0400-\u052f\u2010-\u2027\u3041-\u30ff\u4e00-\u9fa5]]+",
+    regex.V1)
+
+
+def word_end_coder(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
+    """A function from pieces of SETTLED characters to their ids; None for another kind of tokenizer.
+
+    ``spec`` is a tokenizer file of the kind that lowers the case, splits words and marks
+    their last byte.  The mark becomes a space, which no word holds and which merges first,
+    so that tiktoken's byte merges give the same words the same tokens, several times faster.
+    """
+    model, steps = spec["model"], (spec["normalizer"] or {}).get("normalizers", [])
+    mark = model.get("end_of_word_suffix")
+    if not mark or [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"]:
+        return None
+    split, level = spec["pre_tokenizer"]["pretokenizers"]
+    if (split["type"], level["type"], split["invert"]) != ("Split", "ByteLevel", True):
+        return None
+    # The file writes printable Latin-1 bytes as themselves and the others from U+0100 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+    def raw(token: str) -> bytes:
+        word = token.removesuffix(mark)
+        return bytes(map(byte_of.__getitem__, word)) + b" " * (word != token)
+
+    order = [c + mark for c in byte_of] + ["".join(pair) for pair in model["merges"]] + list(byte_of)
+    ids = np.array([model["vocab"][token] for token in order], np.int32)
+    coder = tiktoken.Encoding("word ends", pat_str="[^ ]+ ", special_tokens={},
+                              mergeable_ranks={raw(token): i for i, token in enumerate(order)})
+    words = regex.compile(split["pattern"]["Regex"] + "|\n")
+    line_end = coder.encode_single_token(b"\n ")
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        lines = "\n".join([*pieces, ""]).lower()
+        found = coder.encode_to_numpy(" ".join([*words.findall(lines), ""]), disallowed_special=())
+        ends = np.flatnonzero(found == line_end).tolist()
+        coded = ids[found]
+        return [coded[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
+
+    return encode
 
 
 @lru_cache(1)
-def piece_encoder(tokenizer_json: str, cached: int = CACHED_PIECES) -> Callable[[str], array]:
-    """A function from a text to its ids.
+def piece_encoder(tokenizer_json: str, cached: int = CACHED_PIECES) -> Callable[[str], bytes]:
+    """A function from a text to its ids, as 32-bit integers.
 
     The tokenizer never joins text across white space, so each piece between
     ASCII white space is encoded once and remembered, up to ``cached`` pieces,
     by all tasks of a worker.
     """
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[bytes, array] = {}
-
-    def encode(text: str) -> array:
+    quick = word_end_coder(json.loads(tokenizer_json))
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    known: dict[bytes, bytes] = {}
+
+    def is_quick(piece: str) -> bool:
+        return (len(piece) < LONG_PIECE and SETTLED.fullmatch(piece) is not None
+                and not any(s in piece for s in special))
+
+    def learn(new: list[bytes]) -> None:
+        texts = [p.decode() for p in new]
+        easy = [quick is not None and is_quick(t) for t in texts]
+        if any(easy):
+            known.update(zip(compress(new, easy), quick(list(compress(texts, easy))), strict=True))
+        hard = [not e for e in easy]
+        coded = tokenizer.encode_batch_fast(list(compress(texts, hard)), add_special_tokens=False)
+        known.update((p, np.array(c.ids, np.int32).tobytes())
+                     for p, c in zip(compress(new, hard), coded, strict=True))
+
+    def encode(text: str) -> bytes:
         pieces = text.encode().split()
-        new = list({p for p in pieces if p not in known})
+        new = set(pieces).difference(known)
         if new:
             if len(known) > cached:
                 known.clear()
-                new = list(set(pieces))
-            coded = tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            known.update((p, array("i", c.ids)) for p, c in zip(new, coded, strict=True))
-        ids = array("i")
-        for piece in pieces:
-            ids.extend(known[piece])
-        return ids
+                new = set(pieces)
+            learn(list(new))
+        return b"".join(map(known.__getitem__, pieces))
 
     return encode
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
-    """Encode ``text`` and write doc_id, n_tokens, tokens and shard below ``path``.
+    """Encode ``text`` and write doc_id, begin, n_tokens, tokens and shard below ``path``.
 
-    Texts are put in order first, so that each is encoded once, where it is written.
+    Texts are put in order first, so that each is encoded once, where it is written;
+    ``begin`` counts the ids before the document in its shard.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -77,46 +139,35 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         vocabulary = spark.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids = piece_encoder(vocabulary.value)
+        to_ids, end, begin = piece_encoder(vocabulary.value), np.int32(end_id).tobytes(), 0
         for batch in batches:
-            flat, ends = array("i"), [0]
-            for text in batch["text"]:
-                flat.extend(to_ids(text.as_py()))
-                flat.append(end_id)
-                ends.append(len(flat))
+            coded = [to_ids(text.as_py()) + end for text in batch["text"]]
+            ends = np.cumsum([0, *(len(c) // 4 for c in coded)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                              pa.array(np.frombuffer(flat, np.int32)))
-            counts = pa.array(np.diff(ends), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, tokens],
-                                             ["doc_id", "n_tokens", "tokens"])
+                                              pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(begin + ends[:-1]), pa.array(np.diff(ends)), tokens],
+                ["doc_id", "begin", "n_tokens", "tokens"])
+            begin += int(ends[-1])
 
     ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id")
-    coded = ordered.mapInArrow(encode, "doc_id long, n_tokens long, tokens array<int>")
+    coded = ordered.mapInArrow(encode, "doc_id long, begin long, n_tokens long, tokens array<int>")
     coded.withColumn("shard", F.spark_partition_id()).write.options(**FORMAT).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The written rows.  Filters on doc_id and unread columns skip pages and row groups."""
-    return spark.read.schema("doc_id long, n_tokens long, tokens array<int>, shard int").parquet(
-        path)
-
+    return spark.read.schema(
+        "doc_id long, begin long, n_tokens long, tokens array<int>, shard int").parquet(path)
 
-def token_starts(tokens: DataFrame) -> DataFrame:
-    """doc_id and start, the number of ids of all documents before it; reads only the counts."""
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = tokens.groupBy("shard").agg(F.sum("n_tokens").alias("total")).select(
-        F.col("shard"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("shard").orderBy("doc_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return tokens.select("shard", "doc_id", "n_tokens",
-                         F.sum("n_tokens").over(inside).alias("upto")).join(
-        shards, "shard").select("doc_id", (F.col("offset") + F.col("upto") - F.col("n_tokens"))
-                                .alias("start"))
 
+def token_index(tokens: DataFrame) -> DataFrame:
+    """One row a written row: doc_id, start, n_tokens and ids_crc32.
 
-def token_checksums(tokens: DataFrame) -> DataFrame:
-    """doc_id, n_tokens and the CRC-32 of the ids as little-endian 32-bit integers."""
+    ``start`` is the number of ids of all documents before it, and the checksum is
+    that of the ids as little-endian 32-bit integers.
+    """
     bound_batches(tokens.sparkSession)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +175,16 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
             lists = batch["tokens"]
             ends = lists.offsets.to_numpy()
             flat = lists.values.to_numpy().astype("<i4", copy=False)
-            crcs = [zlib.crc32(flat[a:b].tobytes()) for a, b in zip(ends, ends[1:], strict=False)]
+            crcs = [zlib.crc32(flat[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(ends), pa.int64()), pa.array(crcs, pa.int64())],
-                ["doc_id", "n_tokens", "ids_crc32"])
+                [batch["shard"], batch["doc_id"], batch["begin"], pa.array(np.diff(ends), pa.int64()),
+                 pa.array(crcs, pa.int64())],
+                ["shard", "doc_id", "begin", "n_tokens", "ids_crc32"])
 
-    return tokens.select("doc_id", "tokens").mapInArrow(
-        sums, "doc_id long, n_tokens long, ids_crc32 long")
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = tokens.groupBy("shard").agg(F.sum("n_tokens").alias("total")).select(
+        "shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
+    rows = tokens.select("shard", "doc_id", "begin", "tokens").mapInArrow(
+        sums, "shard int, doc_id long, begin long, n_tokens long, ids_crc32 long")
+    return rows.join(shards, "shard").select(
+        "doc_id", (F.col("offset") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")

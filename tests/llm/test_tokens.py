@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from handloom.llm.byte_pairs import encode_words, load_ranks, merge_bytes, token_digests
 from handloom.llm.fingerprints import RADIUS, fingerprint_texts, near_fingerprints
-from handloom.llm.token_files import read_tokens, token_checksums, token_starts, write_tokens
+from handloom.llm.token_files import piece_encoder, read_tokens, token_index, write_tokens
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Made-up texts with control strings, odd spaces, long runs and characters outside the basic plane.
@@ -49,8 +49,7 @@ def test_byte_pairs(spark, docs, folder):
 def test_token_files(spark, docs, folder, tmp_path):
     name, path, start = f"{folder}/word_bpe_49k.json", str(tmp_path / "tokens"), 0
     write_tokens(docs.repartition(4), path, name, 2)
-    tokens = read_tokens(spark, path)
-    found = token_starts(tokens).join(token_checksums(tokens), "doc_id").orderBy("doc_id").collect()
+    found = token_index(read_tokens(spark, path)).orderBy("doc_id").collect()
     assert len(found) == len(TEXTS)
     for r, text in zip(found, TEXTS, strict=True):
         ids = [*Tokenizer.from_file(name).encode(text or "", add_special_tokens=False).ids, 2]
@@ -59,6 +58,30 @@ def test_token_files(spark, docs, folder, tmp_path):
         start += len(ids)
 
 
+def test_rows_without_an_id_and_repeated_rows_have_their_own_ids(spark, folder, tmp_path):
+    docs = spark.createDataFrame([(None, "x"), (4, "one two"), (4, "one two"), (4, None)],
+                                 "doc_id long, text string")
+    write_tokens(docs, str(tmp_path / "tokens"), f"{folder}/word_bpe_49k.json", 2)
+    found = token_index(read_tokens(spark, str(tmp_path / "tokens"))).orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [None, 4, 4, 4]
+    assert sorted(r["n_tokens"] for r in found) == [1, 2, 3, 3]
+    assert [r["start"] for r in found] == [sum(r["n_tokens"] for r in found[:i]) for i in range(4)]
+
+
+def test_words_are_encoded_as_the_library_does(folder):
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as f:
+        spec = f.read()
+    plain, encode, pick = Tokenizer.from_str(spec), piece_encoder(spec), random.Random(8)
+    # Every character up to the end of the Chinese block, between letters and digits.
+    texts = [f"A{chr(c)}b{chr(c)}{chr(c)}1" for c in range(0x9FFF)]
+    # Made-up words: runs of few letters, apostrophes and signs, which merge in many ways.
+    texts += ["".join(pick.choices(letters, k=pick.randrange(1, 40)))
+              for letters in ("ab", "aeinrst", "THEing'sdm", "éèñßÀo", "<|endoftext|>", "a0 .,-_!?#", "=-")
+              for _ in range(3000)]
+    for text, right in zip(texts, plain.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert list(memoryview(encode(text)).cast("i")) == right.ids, text
+
+
 def test_fingerprints_and_their_search(spark):
     texts = [None, "", "one", "a b c", "a b c"] + [" ".join(f"w{i * k}" for i in range(99)) for k in range(9)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
