@@ -5,9 +5,11 @@ rest, a linear-chain conditional random field labels the sequence of lines as
 content or boilerplate; Viterbi decoding finds the best labelling, and a
 document stays when at least CONTENT_SHARE of its words stand on content lines.
 
-The field is trained on the first TRAINING_LINES lines of at most
-TRAINING_DOCUMENTS documents with a known quality; lines take the document's
-label.  Decoding always reads whole texts.
+The field is trained on the whole texts of at most TRAINING_DOCUMENTS documents
+with a known quality; lines take the document's label.  Texts are cut into
+stretches of STRETCH lines that are learned side by side; of more than
+TRAINING_STRETCHES, a pseudo-random choice from all parts of the texts is used.
+Decoding always reads whole texts.
 
 Defined results: a null or empty text has no words and fails the fixed rules;
 lines end at \\n only; without labelled documents no line is boilerplate; extra
@@ -29,7 +31,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 1000
-TRAINING_LINES = 50
+TRAINING_STRETCHES = 20_000
+STRETCH = 50
 SYMBOLS = "#*$%&|<>"
 FEATURES = ("always", "symbols per word", "upper case", "exclamations per word", "digits",
             "short line", "repeated line", "few distinct words")
@@ -79,23 +82,23 @@ class LineField:
 ALL_CONTENT = LineField(np.outer(np.eye(len(FEATURES))[0], [0.0, 1.0]), np.zeros((2, 2)))
 
 
-def train_field(documents: list[tuple[np.ndarray, int]], steps: int = 100,
+def train_field(stretches: list[tuple[np.ndarray, int, float]], steps: int = 100,
                 rate: float = 0.1) -> LineField:
-    """Fit the field to (features of the lines, label) by gradient ascent on its likelihood.
+    """Fit the field to (features of the lines, label, weight of a line) by gradient ascent.
 
-    Documents are padded to one length and run side by side; both labels weigh alike.
+    It maximises the likelihood.  Stretches are padded to one length and run side by
+    side; both labels weigh alike.
     """
-    documents = [(x, y) for x, y in documents if len(x)]
-    if len({y for _, y in documents}) < 2:
+    if len({y for _, y, _ in stretches}) < 2:
         return ALL_CONTENT
-    length = max(len(x) for x, _ in documents)
-    x = np.zeros((len(documents), length, len(FEATURES)))
-    real = np.zeros((len(documents), length))
-    label = np.array([y for _, y in documents])
-    for i, (rows, _) in enumerate(documents):
+    length = max(len(x) for x, _, _ in stretches)
+    x = np.zeros((len(stretches), length, len(FEATURES)))
+    real = np.zeros((len(stretches), length))
+    label = np.array([y for _, y, _ in stretches])
+    weight = np.array([w for _, _, w in stretches])
+    for i, (rows, _, _) in enumerate(stretches):
         x[i, :len(rows)], real[i, :len(rows)] = rows, 1
-    weight = np.where(label == 1, 1 / (label == 1).sum(), 1 / (label == 0).sum()) / 2
-    weight = weight / real.sum(1)
+    weight = weight / (2 * np.bincount(label, weight * real.sum(1))[label])
     truth = np.eye(2)[label]
     weights, moves = np.zeros((len(FEATURES), 2)), np.zeros((2, 2))
     squares = [np.zeros_like(weights), np.zeros_like(moves)]
@@ -111,7 +114,7 @@ def train_field(documents: list[tuple[np.ndarray, int]], steps: int = 100,
             new = log_sum(ahead[-1][:, :, None] + moves, 1) + scores[:, t]
             ahead.append(np.where(real[:, t, None] > 0, new, ahead[-1]))
         whole = log_sum(ahead[-1], 1)
-        behind = np.zeros((len(documents), 2))
+        behind = np.zeros((len(stretches), 2))
         by_weight, by_move = np.zeros_like(weights), np.zeros_like(moves)
         for t in range(length - 1, -1, -1):
             here = (weight * real[:, t])[:, None]
@@ -143,14 +146,18 @@ def fit_line_field(docs: DataFrame, labels: DataFrame,
 
     def features(batches):
         for frame in batches:
-            rows = [line_features((text or "").split("\n"))[0][:TRAINING_LINES] for text in frame["text"]]
-            yield pd.DataFrame({"quality": frame["quality"], "rows": [r.ravel() for r in rows]})
+            for quality, text in zip(frame["quality"], frame["text"], strict=True):
+                rows = line_features((text or "").split("\n"))[0]
+                parts = [rows[i:i + STRETCH].ravel() for i in range(0, len(rows), STRETCH)]
+                yield pd.DataFrame({"quality": quality, "weight": 1 / max(1, len(rows)), "rows": parts})
 
     bound_batches(docs.sparkSession)
     rows = docs.select("doc_id", "text").join(picked, F.col("doc_id") == F.col("picked_id")).select(
-        "quality", "text").mapInPandas(features, "quality int, rows array<double>").collect()
-    return train_field([(np.array(r["rows"]).reshape(-1, len(FEATURES)), r["quality"])
-                        for r in sorted(rows, key=lambda r: (r["quality"], r["rows"]))])
+        "quality", "text").mapInPandas(
+        features, "quality int, weight double, rows array<double>").orderBy(
+        F.xxhash64("rows"), "quality", "weight").limit(TRAINING_STRETCHES).collect()
+    return train_field([(np.array(r["rows"]).reshape(-1, len(FEATURES)), r["quality"], r["weight"])
+                        for r in rows])
 
 
 def repeated_words(words: list[bytes]) -> int:

@@ -1,13 +1,14 @@
 """The trained labellers keep what they should on examples they have not seen."""
 
+import itertools
 import random
 import time
 
 import numpy as np
 import pytest
 
-from handloom.llm.line_quality import (fit_line_field, keep_content, measure_documents,
-                                       repeated_words)
+from handloom.llm.line_quality import (LineField, fit_line_field, keep_content, line_features,
+                                       measure_documents, repeated_words)
 from handloom.llm.main_text import (extract_main_text, labelled_page, page_blocks,
                                     trained_network)
 
@@ -64,6 +65,27 @@ def test_quality_on_held_out_documents(spark, labelled):
     assert found[found.quality == 0].kept.mean() < 0.3
 
 
+def test_late_lines_are_learned_and_labellings_are_the_best(spark):
+    # Made-up texts that differ only after their first 200 lines.
+    start = "\n".join(f"plain words of line {i}" for i in range(200))
+    late = {1: "more plain words here", 0: "$$$ !!! ### %%%"}
+    docs = spark.createDataFrame(
+        [(i, start + "".join(f"\n{late[i % 2]} {i} {k}" for k in range(300))) for i in range(20)],
+        "doc_id long, text string")
+    field = fit_line_field(docs, docs.selectExpr("doc_id", "int(doc_id % 2) quality"))
+    lines = [[f"{late[q]} 7 {k}" for k in range(9)] for q in (0, 1)]
+    assert [field.labels(line_features(x)[0]).mean() for x in lines] == [0, 1]
+    # Viterbi decoding against all labellings of short texts.
+    rng = np.random.default_rng(4)
+    for n in range(1, 9):
+        rows, random_field = rng.normal(size=(n, 8)), LineField(rng.normal(size=(8, 2)), rng.normal(size=(2, 2)))
+        scores = rows @ random_field.weights
+        best = max(itertools.product((0, 1), repeat=n), key=lambda path: sum(
+            scores[i, y] for i, y in enumerate(path)) + sum(
+            random_field.moves[a, b] for a, b in itertools.pairwise(path)))
+        assert tuple(random_field.labels(rows)) == best
+
+
 def test_no_labels_keep_all_that_pass_the_fixed_rules(spark, labelled):
     field = fit_line_field(*(df.limit(0) for df in labelled))
     long_text = " ".join(f"w{i}" for i in range(60))
