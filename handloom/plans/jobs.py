@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import (
     admin, adhoc, buyers, carts, catalog, changes, checkout, common, insights, notifications,
-    pricing, recommendations, replay, sellers,
+    pricing, ratings, recommendations, replay, sellers,
 )
 from ..session import new_run_dir
 from ..sources import commands as cmdlog
@@ -688,3 +688,8 @@ def buyer_recommendations(spark, path):
     persist_table(recommendations.held_out_hits(bought, t.products), "", f"{out}/quality")
     model = recommendations.learn(bought).save(f"{out}/model")
     return recommendations.recommend(model, bought, t.products)
+
+
+def fair_ratings(spark, path, weight=5.0):
+    """Product ratings that allow for few reviews and for strict or generous reviewers."""
+    return ratings.fair_ratings(_t(spark, path), weight)
