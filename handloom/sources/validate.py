@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.ranking import bounded_broadcast, cut_lineage
 from ..session import new_run_dir
 from .schemas import STORED, key_of
 from .tables import Tables, read_table, table_path
@@ -37,15 +38,22 @@ def check_schema(spark: SparkSession, source: str, name: str, fmt: str = "parque
 
 
 def classify_rows(df: DataFrame, key: str) -> DataFrame:
-    """Distinct rows with their copy count and status: keep or a quarantine reason."""
+    """Rows with their copy count and status: keep or a quarantine reason.
+
+    Only keys move to find the repeated ones; whole rows are compared for those alone.
+    """
     cols = df.columns
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = variants.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-    per_key = per_key.withColumnRenamed(key, "_k")
-    joined = variants.join(per_key, variants[key].eqNullSafe(per_key["_k"]), "left").drop("_k")
-    reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
-              .when(F.col("_variants") > 1, F.lit("conflicting_duplicates")))
-    return joined.withColumn("_reason", reason)
+    repeated = bounded_broadcast(cut_lineage(
+        df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        .filter("_rows > 1").select(key)))
+    single = df.join(repeated, key, "left_anti").select(
+        *cols, F.lit(1).cast("long").alias("_copies"),
+        F.when(F.col(key).isNull(), F.lit("null_key")).alias("_reason"))
+    variants = df.join(repeated, key, "left_semi").groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    clashing = variants.groupBy(key).agg(F.count(F.lit(1)).alias("_variants")).select(
+        key, F.when(F.col("_variants") > 1, F.lit("conflicting_duplicates")).alias("_reason"))
+    return single.unionByName(variants.join(clashing, key).select(*cols, "_copies", "_reason"))
 
 
 def validate_tables(spark: SparkSession, source: str, fmt: str = "parquet",

@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from handloom.sources.commands import command_table, parse_commands
 from handloom.sources.schemas import COMMANDS, STORED
@@ -79,3 +80,12 @@ def test_json_exports_read_with_declared_schema(spark, small):
     back = load_tables(spark, folder, fmt="json").categories
     assert back.schema == t.categories.schema
     assert back.exceptAll(t.categories).count() == 0
+
+
+def test_only_rows_with_repeated_keys_are_compared(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, None), (3, "c"), (None, "d"), (None, "d"), (4, None)]
+    found = classify_rows(spark.createDataFrame(rows, "id long, name string"), "id").groupBy(
+        "id", "name", "_reason").agg(F.sum("_copies")).collect()
+    assert {tuple(r) for r in found} == {
+        (1, "a", None, 1), (2, "b", None, 2), (4, None, None, 1), (None, "d", "null_key", 2),
+        (3, "c", "conflicting_duplicates", 2), (3, None, "conflicting_duplicates", 1)}
