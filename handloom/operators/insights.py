@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import clean_email, coalesce_false, inventory_image, line_amount, month_of
-from ..plans.ranking import cut_lineage, top_k
+from ..plans.ranking import cut_lineage, spread, top_k
 from ..sources.tables import Tables
 from .common import left_join_skipping_nulls, primary_images
 
@@ -135,8 +135,8 @@ def shared_baskets(held: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
     """
     sizes = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
         "order_id", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
-    dealt = held.join(sizes, "order_id").withColumn(
-        "block", F.pmod(F.xxhash64("p_id"), F.col("blocks")).cast("int"))
+    dealt = spread(held.join(sizes, "order_id").withColumn(
+        "block", F.pmod(F.xxhash64("p_id"), F.col("blocks")).cast("int")), held.count(), "order_id", "block")
     blocks = cut_lineage(dealt.groupBy("order_id", "blocks", "block").agg(
         F.collect_list("p_id").alias("mine")))
     # A block of a large order meets every later one; most orders are one block and stay where they are.
@@ -149,7 +149,8 @@ def shared_baskets(held: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
         "a", F.explode("theirs").alias("b")).filter("a < b")
     across = across.select("a", F.explode("theirs").alias("b"))
     pairs = inside.unionByName(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_orders"))
+    found = blocks.agg(F.sum(F.size("mine").cast("long") * F.size("mine") * F.col("blocks") / 2)).first()[0]
+    return spread(pairs, found or 0, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_orders"))
 
 
 def bought_together(held: DataFrame, k: int = 4) -> DataFrame:
@@ -158,6 +159,7 @@ def bought_together(held: DataFrame, k: int = 4) -> DataFrame:
     ``held`` has order_id and p_id, once each.  strength is the share of orders
     with both among those with at least one of the two.
     """
+    held = cut_lineage(held)
     counts = cut_lineage(held.groupBy("p_id").agg(F.count(F.lit(1)).alias("n")))
     pairs = cut_lineage(shared_baskets(held)
                         .join(counts.select(F.col("p_id").alias("a"), F.col("n").alias("n_a")), "a")
@@ -165,5 +167,6 @@ def bought_together(held: DataFrame, k: int = 4) -> DataFrame:
     strength = F.col("shared_orders") / (F.col("n_a") + F.col("n_b") - F.col("shared_orders"))
     sides = [pairs.select(F.col(p).alias("p_id"), F.col(q).alias("other_p_id"), "shared_orders",
                           strength.alias("strength")) for p, q in (("a", "b"), ("b", "a"))]
-    return top_k(sides[0].unionByName(sides[1]), ["p_id"], [F.desc("strength"), F.col("other_p_id")],
-                 k).select("p_id", "rank", "other_p_id", "shared_orders", "strength")
+    both = spread(sides[0].unionByName(sides[1]), 2 * pairs.count(), "p_id")
+    return top_k(both, ["p_id"], [F.desc("strength"), F.col("other_p_id")], k).select(
+        "p_id", "rank", "other_p_id", "shared_orders", "strength")

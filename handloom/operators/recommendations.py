@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ranking import cut_lineage, rank_within, top_k
+from ..plans.ranking import cut_lineage, rank_within, spread, top_k
 from ..sources.snapshots import persist_table
 from ..sources.tables import Tables
 from .insights import bought_together
@@ -43,7 +43,7 @@ class Model:
 def learn(bought: DataFrame) -> Model:
     counts = cut_lineage(bought.groupBy("p_id").agg(F.count(F.lit(1)).alias("n")))
     most = counts.agg(F.max("n").alias("most"))
-    held = cut_lineage(bought.select("order_id", "p_id").distinct())
+    held = bought.select("order_id", "p_id").distinct()
     return Model(counts.crossJoin(most).select("p_id", (F.col("n") / F.col("most")).alias("popularity")),
                  bought_together(held, TIES).select("p_id", "other_p_id", "strength"))
 
@@ -55,16 +55,24 @@ def recommend(model: Model, bought: DataFrame, products: DataFrame, k: int = 10,
     active = products.filter("p_status = 'Active'").select("p_id").join(
         model.popularity, "p_id", "left").select("p_id", F.coalesce("popularity", F.lit(0.0)).alias("popularity"))
     placed = cut_lineage(rank_within(active, [], [F.desc("popularity"), F.col("p_id")], "place"))
-    tied = (owned.join(model.ties, "p_id").groupBy("u_id", F.col("other_p_id").alias("p_id"))
-            .agg(F.sum("strength").alias("tie")))
+    listed = placed.groupBy("p_id").agg(F.max("popularity").alias("popularity"),
+                                        F.count(F.lit(1)).cast("int").alias("listings"))
+    ties = cut_lineage(model.ties.join(listed.withColumnRenamed("p_id", "other_p_id"), "other_p_id"))
+    tied = owned.join(ties, "p_id").select("u_id", F.col("other_p_id").alias("p_id"), F.col("strength").alias("tie"),
+                                           "popularity", "listings")
     # Of the first n + k popular products a buyer of n can have bought at most n.
     wanted = owned.groupBy("u_id").agg(F.count(F.lit(1)).alias("n")).crossJoin(
         placed.agg(F.count(F.lit(1)).alias("all"))).filter("all > 0").select("u_id", F.explode(F.sequence(
             F.lit(1), F.least(F.col("n") + k, F.col("all")).cast("int"))).alias("place"))
-    popular = wanted.join(placed.select("place", "p_id"), "place").select(
-        "u_id", "p_id", F.lit(0.0).alias("tie"))
-    scored = (tied.unionByName(popular).groupBy("u_id", "p_id").agg(F.sum("tie").alias("tie"))
-              .join(owned, ["u_id", "p_id"], "left_anti").join(placed.drop("place"), "p_id"))
+    popular = wanted.join(placed.select("place", "p_id").join(listed, "p_id"), "place").select(
+        "u_id", "p_id", F.lit(0.0).alias("tie"), "popularity", "listings")
+    # Bought products come along marked, so that one grouping adds up ties and drops what is owned.
+    rows = tied.unionByName(popular).unionByName(
+        owned.withColumn("bought", F.lit(True)), allowMissingColumns=True)
+    scored = (spread(rows, owned.count() * (TIES + 2), "u_id").groupBy("u_id", "p_id").agg(
+        F.sum("tie").alias("tie"), F.max("popularity").alias("popularity"),
+        F.max("listings").alias("listings"), F.max("bought").alias("bought")).filter("bought is null")
+        .withColumn("listing", F.explode(F.sequence(F.lit(1), F.col("listings")))))
     # Rounded, as the order in which ties are added must not decide a rank.
     score = F.round(F.col("popularity") + F.col("tie") * tie_weight, 9).alias("score")
     return top_k(scored.select("u_id", "p_id", score), ["u_id"], [F.desc("score"), F.col("p_id")], k).select(

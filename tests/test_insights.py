@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from handloom.operators import insights, recommendations
+from handloom.plans import ranking
 from handloom.sources.schemas import ALL_TABLES
 from handloom.sources.tables import bundle_from, load_tables
 
@@ -62,6 +63,17 @@ def test_huge_orders_are_paired_in_blocks(spark, block):
     assert {(r["a"], r["b"]): r["shared_orders"] for r in found.collect()} == shared
 
 
+def test_pairs_and_candidates_are_spread_by_their_number(spark, small, monkeypatch):
+    """Few bytes of purchases become many rows, which must not all meet in the same few tasks."""
+    monkeypatch.setattr(ranking, "TASK_ROWS", 100)
+    t = load_tables(spark, small)
+    bought = recommendations.purchases(t).cache()
+    pairs = insights.shared_baskets(bought.select("order_id", "p_id").distinct())
+    found = recommendations.recommend(recommendations.learn(bought), bought, t.products)
+    for rows in (pairs, found):
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_recommendations(spark, small):
     t = load_tables(spark, small)
     bought = recommendations.purchases(t).cache()
