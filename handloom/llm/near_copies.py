@@ -153,6 +153,7 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
 
     Shingles count where a batch of documents repeats them, and the COMMON most
     frequent are listed.  They only set the order of keys: any list gives the same links.
+    The list comes as Arrow columns, as a million row objects would fill the driver.
     """
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,10 +163,10 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
                                               pa.array(times[times > 1])], ["shingle", "n"])
 
     rows = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
-    common = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+        F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    common = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(common)
-    return common[order], rows["n"].to_numpy(np.int64)[order]
+    return common[order], rows["n"].to_numpy()[order]
 
 
 def shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:

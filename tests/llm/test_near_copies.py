@@ -1,6 +1,7 @@
 """Groups of near copies agree with a comparison of all pairs."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,16 @@ def test_repeated_rows_are_returned_once_each(spark):
     found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r["doc_id"] or -1, r["component_id"] or -1) for r in found.collect()) == [
         (-1, -1), (3, 3), (3, 3), (5, 3), (7, 7)]
+
+
+def test_frequent_shingles_take_little_of_the_driver(spark):
+    text = " ".join(map(str, range(50_000)))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    tracemalloc.start()
+    try:
+        common, counts = near_copies.common_shingles(docs, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(common) == 49_996 and set(counts) == {2}
+    assert peak < 100 * len(common)
