@@ -1,8 +1,8 @@
 """Keep all snapshot tables current by applying the request log as a stream.
 
-``foreachBatch`` receives each micro-batch of commands, keeps one copy per
-seq, drops seqs at or below the last applied one (recorded in the newest
-published snapshot's marker, so a restart re-applies nothing), applies the
+``foreachBatch`` receives each micro-batch of commands, drops seqs at or below
+the last applied one (recorded in the newest published snapshot's marker, so a
+restart re-applies nothing), keeps one copy per seq as it parses, applies the
 change jobs to the newest snapshot and publishes the next version.  The
 stream's own checkpoint records which input was consumed.
 
@@ -78,7 +78,8 @@ def apply_batch(t: Tables, commands: DataFrame, staging: str, claims: DataFrame
             frames[name] = persist_table(changed[name], name, paths[name])
         return now.replace(**frames)
 
-    parsed = persist_table(parse_commands(t.replace(commands=commands)), "parsed", f"{staging}/parsed")
+    # Each job reads one kind of command, dozens of times in all.
+    parsed = persist_table(parse_commands(t.replace(commands=commands)), "parsed", f"{staging}/parsed", ["kind"])
     moment = as_of_log(t, parsed)
     sold = replay_checkouts(moment, claims)
     refused = [quarantined_commands(parsed).select("seq", "reason"), moment.late, sold.rejected]
@@ -112,7 +113,7 @@ def run_command_stream(spark: SparkSession, source: str, out: str | None = None,
             return  # this micro-batch was published before a restart
         last_seq = int(meta["last_seq"])
         current = read_snapshot(spark, store, versions[-1])
-        cmds = batch_df.dropDuplicates(["seq"]).filter(F.col("seq") > last_seq)
+        cmds = batch_df.filter(F.col("seq") > last_seq)
         # a fresh folder per attempt: a retried batch never touches an earlier attempt's files
         staged = f"{out}/staging/batch-{batch_id:09d}-{uuid.uuid4().hex[:12]}"
         cmds.write.mode("errorifexists").parquet(f"{staged}/commands")
