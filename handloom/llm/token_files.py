@@ -21,6 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,13 +39,16 @@ FORMAT = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000",
 }
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
+PIECES_A_CALL = 50_000
 LONG_PIECE = 500
+# Between the ids of two pieces; no id is negative, so these bytes never occur within or across ids.
+PIECE_END = b"\xff\xff\xff\xff"
 # Characters of scripts whose classes and cases are the same in all versions of Unicode; none
 # combines with its neighbours.  Other characters are left to the tokenizers library.
-SETTLED = regex.compile(
-    r"[[\p{L}\p{N}\p{P}\p{S}]&&[!-\u024f\u0400-\u052f\u2010-\u2027\u3041-\u30ff\u4e00-\u9fa5]]+",
-    regex.V1)
+SETTLED = frozenset(regex.findall(
+    r"[[\p{L}\p{N}\p{P}\p{S}]&&[!-\u024f\u0400-\u052f\u2010-\u2027\u3041-\u30ff\u4e00-\u9fa5]]",
+    "".join(map(chr, range(0x9fa6))), regex.V1))
 
 
 def word_end_coder(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
@@ -53,6 +57,7 @@ def word_end_coder(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
     ``spec`` is a tokenizer file of the kind that lowers the case, splits words and marks
     their last byte.  The mark becomes a space, which no word holds and which merges first,
     so that tiktoken's byte merges give the same words the same tokens, several times faster.
+    Pieces share most of their words, so each distinct one is merged once a call.
     """
     model, steps = spec["model"], (spec["normalizer"] or {}).get("normalizers", [])
     mark = model.get("end_of_word_suffix")
@@ -75,58 +80,82 @@ def word_end_coder(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
     coder = tiktoken.Encoding("word ends", pat_str="[^ ]+ ", special_tokens={},
                               mergeable_ranks={raw(token): i for i, token in enumerate(order)})
     words = regex.compile(split["pattern"]["Regex"] + "|\n")
-    line_end = coder.encode_single_token(b"\n ")
+    ends_word = np.array([token.endswith(mark) for token in order])
 
     def encode(pieces: list[str]) -> list[bytes]:
-        lines = "\n".join([*pieces, ""]).lower()
-        found = coder.encode_to_numpy(" ".join([*words.findall(lines), ""]), disallowed_special=())
-        ends = np.flatnonzero(found == line_end).tolist()
-        coded = ids[found]
-        return [coded[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
+        found = words.findall("\n".join([*pieces, ""]).lower())
+        new = list({*found} - {"\n"})
+        tokens = coder.encode_to_numpy(" ".join([*new, ""]), disallowed_special=())
+        ends = ((np.flatnonzero(ends_word[tokens]) + 1) * 4).tolist()
+        coded = ids[tokens].tobytes()
+        known = {word: coded[a:b] for word, a, b in zip(new, [0, *ends], ends, strict=False)}
+        known["\n"] = PIECE_END
+        return b"".join(map(known.__getitem__, found)).split(PIECE_END)[:-1]
 
     return encode
 
 
 @lru_cache(1)
-def piece_encoder(tokenizer_json: str, cached: int = CACHED_PIECES) -> Callable[[str], bytes]:
-    """A function from a text to its ids, as 32-bit integers.
+def piece_coder(tokenizer_json: str, cached: int = CACHED_PIECES) -> Callable[[list[str]], list[bytes]]:
+    """A function from distinct pieces of text to their ids, as 32-bit integers.
 
-    The tokenizer never joins text across white space, so each piece between
-    ASCII white space is encoded once and remembered, up to ``cached`` pieces,
-    by all tasks of a worker.
+    Each piece is encoded once and remembered, up to ``cached`` pieces, by all
+    tasks of a worker.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     quick = word_end_coder(json.loads(tokenizer_json))
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[bytes, bytes] = {}
+    known: dict[str, bytes] = {}
 
-    def is_quick(piece: str) -> bool:
-        return (len(piece) < LONG_PIECE and SETTLED.fullmatch(piece) is not None
-                and not any(s in piece for s in special))
-
-    def learn(new: list[bytes]) -> None:
-        texts = [p.decode() for p in new]
-        easy = [quick is not None and is_quick(t) for t in texts]
+    def learn(new: list[str]) -> None:
+        joined = "\n".join(new)
+        held = [s for s in special if s in joined]
+        easy = [quick is not None and len(t) < LONG_PIECE and SETTLED.issuperset(t)
+                and not (held and any(s in t for s in held)) for t in new]
         if any(easy):
-            known.update(zip(compress(new, easy), quick(list(compress(texts, easy))), strict=True))
-        hard = [not e for e in easy]
-        coded = tokenizer.encode_batch_fast(list(compress(texts, hard)), add_special_tokens=False)
-        known.update((p, np.array(c.ids, np.int32).tobytes())
-                     for p, c in zip(compress(new, hard), coded, strict=True))
-
-    def encode(text: str) -> bytes:
-        pieces = text.encode().split()
-        new = set(pieces).difference(known)
+            known.update(zip(compress(new, easy), quick(list(compress(new, easy))), strict=True))
+        if not all(easy):
+            hard = [not e for e in easy]
+            coded = tokenizer.encode_batch_fast(list(compress(new, hard)), add_special_tokens=False)
+            known.update((p, np.array(c.ids, np.int32).tobytes())
+                         for p, c in zip(compress(new, hard), coded, strict=True))
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        coded = list(map(known.get, pieces))
+        new = [piece for piece, ids in zip(pieces, coded, strict=True) if ids is None]
         if new:
             if len(known) > cached:
                 known.clear()
-                new = set(pieces)
-            learn(list(new))
-        return b"".join(map(known.__getitem__, pieces))
+            for at in range(0, len(new), PIECES_A_CALL):
+                learn(new[at:at + PIECES_A_CALL])
+            coded = [known[piece] if ids is None else ids for piece, ids in zip(pieces, coded, strict=True)]
+        return coded
 
     return encode
 
 
+def encode_texts(texts: pa.Array, code: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's begin, with the end of the last.
+
+    The tokenizer never joins text across white space, so texts are cut at ASCII white
+    space, and ``code`` gets each distinct piece of the batch once.
+    """
+    cut = pc.ascii_split_whitespace(texts)
+    pieces = cut.values.dictionary_encode()
+    coded = code(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+    begins = np.cumsum([0, *map(len, coded)]) // 4
+    known = pa.ListArray.from_arrays(pa.array(begins, pa.int32()),
+                                     pa.array(np.frombuffer(b"".join(coded), np.int32)))
+    found = known.take(pieces.indices)
+    return found.values.to_numpy(), found.offsets.to_numpy()[cut.offsets.to_numpy()]
+
+
+def piece_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A function from a single text to its ids, as 32-bit integers."""
+    code = piece_coder(tokenizer_json)
+    return lambda text: encode_texts(pa.array([text], pa.string()), code)[0].tobytes()
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode ``text`` and write doc_id, begin, n_tokens, tokens and shard below ``path``.
 
@@ -134,17 +163,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     ``begin`` counts the ids before the document in its shard.
     """
     spark = docs.sparkSession
-    bound_batches(spark)
+    bound_batches(spark, "4m")  # each worker holds the pieces it knows beside its batch
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = spark.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, end, begin = piece_encoder(vocabulary.value), np.int32(end_id).tobytes(), 0
+        code, begin = piece_coder(vocabulary.value), 0
         for batch in batches:
-            coded = [to_ids(text.as_py()) + end for text in batch["text"]]
-            ends = np.cumsum([0, *(len(c) // 4 for c in coded)])
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                              pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            ids, ends = encode_texts(batch["text"], code)
+            ids = np.insert(ids, ends[1:], end_id)
+            ends = ends.astype(np.int64) + np.arange(len(ends))
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(begin + ends[:-1]), pa.array(np.diff(ends)), tokens],
                 ["doc_id", "begin", "n_tokens", "tokens"])

@@ -6,6 +6,7 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 
 from handloom.llm.byte_pairs import encode_words, load_ranks, merge_bytes, token_digests
 from handloom.llm.fingerprints import RADIUS, fingerprint_texts, near_fingerprints
-from handloom.llm.token_files import piece_encoder, read_tokens, token_index, write_tokens
+from handloom.llm.token_files import (encode_texts, piece_coder, piece_encoder, read_tokens,
+                                      token_index, write_tokens)
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Made-up texts with control strings, odd spaces, long runs and characters outside the basic plane.
@@ -82,6 +84,23 @@ def test_words_are_encoded_as_the_library_does(folder):
         assert list(memoryview(encode(text)).cast("i")) == right.ids, text
 
 
+def test_a_batch_encodes_each_distinct_piece_once(folder):
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as f:
+        spec = f.read()
+    plain, code, asked = Tokenizer.from_str(spec), piece_coder(spec), []
+
+    def counted(pieces):
+        asked.extend(pieces)
+        return code(pieces)
+
+    for texts in (["one two, one", "", " two,\n\tone ", "two, <|endoftext|>x one"], ["", " "], []):
+        asked.clear()
+        ids, ends = encode_texts(pa.array(texts, pa.string()), counted)
+        assert len(asked) == len(set(asked)) and set(asked) - {""} == set(" ".join(texts).split())
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == [
+            plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_fingerprints_and_their_search(spark):
     texts = [None, "", "one", "a b c", "a b c"] + [" ".join(f"w{i * k}" for i in range(99)) for k in range(9)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
